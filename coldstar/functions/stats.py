@@ -38,7 +38,7 @@ def exact_quantiles(
     groups: Sequence[str],
     value: str,
     probs: Sequence[float],
-    buckets: int = 512,
+    buckets: int = 64,
 ) -> DataFrame:
     """Linearly interpolated quantiles, position (n - 1) * p counted from 0.
 
@@ -47,24 +47,24 @@ def exact_quantiles(
     is bounded by the number of distinct values in it.
     """
     groups = list(groups)
+    if not groups:
+        keyed = df.withColumn("__all", F.lit(0))
+        out = exact_quantiles(keyed, ["__all"], value, probs, buckets)
+        return out.drop("__all")
     v = df.select(*groups, F.col(value).cast("double").alias("__v")).filter(
         F.col("__v").isNotNull()
     )
     fractions = [i / buckets for i in range(1, buckets)]
     edges = v.groupBy(*groups).agg(
-        F.percentile_approx("__v", fractions, 10 * buckets).alias("__edges")
+        F.percentile_approx("__v", fractions, 10000).alias("__edges")
     )
-    if groups:
-        bucketed = v.join(edges, groups, "inner")
-    else:
-        # One row of bucket edges: a bounded broadcast.
-        bucketed = v.crossJoin(F.broadcast(edges))
+    bucketed = v.join(edges, groups, "inner")
     bucketed = bucketed.withColumn(
         "__b", F.size(F.filter("__edges", lambda e: e < F.col("__v")))
     ).drop("__edges")
 
     counts = bucketed.groupBy(*groups, "__b").agg(F.count("*").alias("__c"))
-    by_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
+    by_group = Window.partitionBy(*groups)
     ordered = by_group.orderBy("__b")
     starts = counts.select(
         *groups,
