@@ -74,9 +74,21 @@ def feature_stages(segment: Segment, encoder: CountVectorizerModel | None) -> li
     return stages
 
 
+ROWS_PER_PARTITION = 200_000
+
+
 def stable_partitions(df: DataFrame, key: str = "review_id", n: int | None = None) -> DataFrame:
-    """Hash-partition by key and sort within partitions, independent of input order."""
-    n = n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Hash-partition by key and sort within partitions, independent of input order.
+
+    Without ``n`` the partition count follows the row count (one partition
+    per ``ROWS_PER_PARTITION`` rows, at most the shuffle partition setting),
+    so small fits do not pay for many near-empty tasks on every iteration
+    and large fits still spread over the cluster.
+    """
+    if n is None:
+        cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.count()
+        n = max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
@@ -91,8 +103,11 @@ def fit_segment(
     data = prepare.fill_missing(rows, list(segment.numeric))
     if label is not None:
         data = data.withColumn("label", label(F.col("label")))
-    data = stable_partitions(data)
-    return Pipeline(stages=feature_stages(segment, encoder) + [estimator]).fit(data)
+    data = stable_partitions(data).persist()
+    try:
+        return Pipeline(stages=feature_stages(segment, encoder) + [estimator]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def score_segment(model: PipelineModel, rows: DataFrame, segment: Segment) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coldstar.functions import columns as C
 from coldstar.operators import baselines, features, models, prepare, segments, text
-from coldstar.operators.evaluation import holdout_split
+from coldstar.operators.evaluation import holdout_split, run_parallel
 from coldstar.sources import files
 from coldstar.sources.tables import Tables
 
@@ -291,6 +291,7 @@ def segment_model_scores(
     label_out: Callable | None = None,
     segment_zero: Callable[[F.Column], F.Column] | None = None,
     progress_dir: str | None = None,
+    parallelism: int = 5,
 ) -> DataFrame:
     """One model per segment scores its requests; segment 0 gets the baseline.
 
@@ -305,24 +306,26 @@ def segment_model_scores(
     frame = segments.scoring_frame(t, routed)
     encoder = segments.category_encoder(t)
     out_fn = label_out or (lambda c: C.clip(c))
-    parts = []
-    for k, seg in segments.SEGMENTS.items():
+
+    def one(k: int, seg: segments.Segment) -> DataFrame | None:
         target = os.path.join(progress_dir, f"segment={k}") if progress_dir else None
         if target and os.path.exists(os.path.join(target, "_SUCCESS")):
-            parts.append(t.spark.read.parquet(target))
-            continue
+            return t.spark.read.parquet(target)
         rows = segments.segment_training_rows(wide, seg)
-        score_rows = segments.segment_scoring_rows(frame, seg)
         if rows.limit(1).count() == 0:
-            continue
+            return None
         model = models.fit_segment(rows, seg, encoder, estimator_for(k), label_in)
-        scored = models.score_segment(model, score_rows, seg).select(
+        scored = models.score_segment(model, segments.segment_scoring_rows(frame, seg), seg).select(
             "review_id", F.lit(k).cast("int").alias("segment"), out_fn(F.col("prediction")).alias("stars")
         )
         if target:
             scored.write.mode("overwrite").parquet(target)
             scored = t.spark.read.parquet(target)
-        parts.append(scored)
+        return scored
+
+    # Segments are independent fits: run them side by side.
+    fitted = run_parallel([lambda k=k, s=s: one(k, s) for k, s in segments.SEGMENTS.items()], parallelism)
+    parts = [p for p in fitted if p is not None]
     wide.unpersist()
     b = baseline_inputs(t, rated)
     base = baselines.bias_baseline(routed, b.mu, b.users, b.businesses, keep=("review_id", "segment"))
@@ -403,18 +406,18 @@ def metadata_forest_scores(t: Tables, requests: DataFrame, rated: DataFrame, cli
         "user": _metadata_segment(METADATA_USER, False, 3),
         "business": _metadata_segment(METADATA_BUSINESS, True, 2),
     }
-    parts = []
-    for i, (g, seg) in enumerate(groups.items()):
+    def one(i: int, g: str, seg: segments.Segment) -> DataFrame | None:
         rows = segments.segment_training_rows(wide, seg)
         if rows.limit(1).count() == 0:
-            continue
+            return None
         model = models.fit_segment(rows, seg, encoder, models.forest(24, 5, seed=17 + i))
         sr = frame.filter(F.col("group") == g).select("review_id", *seg.numeric, *(["categories"] if seg.categories else []))
-        parts.append(
-            models.score_segment(model, sr, seg).select(
-                "review_id", F.lit(g).alias("group"), C.clip("prediction", clip_lo, 5.0).alias("stars")
-            )
+        return models.score_segment(model, sr, seg).select(
+            "review_id", F.lit(g).alias("group"), C.clip("prediction", clip_lo, 5.0).alias("stars")
         )
+
+    fitted = run_parallel([lambda a=a: one(*a) for a in [(i, g, s) for i, (g, s) in enumerate(groups.items())]], 3)
+    parts = [p for p in fitted if p is not None]
     wide.unpersist()
     b = baseline_inputs(t, rated)
     base = baselines.bias_baseline(routed, b.mu, b.users, b.businesses, lo=clip_lo, hi=5.0, keep=("review_id", "group"))
