@@ -313,3 +313,29 @@ ROUND_UP_PREDICTIONS_SQL = """
 SELECT review_id, CASE WHEN stars IS NULL OR isnan(stars) THEN NULL ELSE least(trunc(stars) + 1, 5)::BIGINT END AS stars
 FROM (SELECT DISTINCT ON (review_id) * FROM model_predictions WHERE model = 'forest')
 """
+
+
+def segment_model_holdout(t: Tables, estimator_for, **kw) -> DataFrame:
+    """Hold-out RMSE per segment of a segment model against both baselines.
+
+    Models are fitted on the fit part; validation reviews are routed and
+    scored like requests.  Returns ``segment, n, model_rmse, baseline_rmse,
+    mean_rmse`` (bias baseline and global mean, both from the fit part).
+    """
+    from coldstar.plans.scoring import segment_model_scores
+
+    split = evaluation.holdout_split(t.rated_reviews())
+    fit = split.filter(F.col("part") == "fit").drop("part")
+    valid = split.filter(F.col("part") == "validation").drop("part")
+    labels = valid.select("review_id", F.col("stars").cast("double").alias("label"))
+    scored = segment_model_scores(t, valid.select("review_id", "user_id", "business_id"), estimator_for, train_reviews=fit, **kw)
+    b = baseline_inputs(t, fit)
+    routed = routed_requests(t, valid.select("review_id", "user_id", "business_id"))
+    base = baselines.bias_baseline(routed, b.mu, b.users, b.businesses).withColumnRenamed("stars", "base")
+    joined = scored.join(base, "review_id").join(labels, "review_id").crossJoin(F.broadcast(b.mu))
+    return joined.groupBy("segment").agg(
+        F.count("*").alias("n"),
+        F.sqrt(F.avg(F.pow(F.col("label") - F.col("stars"), 2))).alias("model_rmse"),
+        F.sqrt(F.avg(F.pow(F.col("label") - F.col("base"), 2))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.pow(F.col("label") - F.col("mu"), 2))).alias("mean_rmse"),
+    )

@@ -25,7 +25,11 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+# A quoted empty field reads back as this marker, which the reader turns into
+# an empty string; an unquoted empty field is NULL.
+EMPTY_MARKER = "\u0000empty\u0000"
+
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": EMPTY_MARKER}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -34,8 +38,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv`` with a declared schema."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    """Read CSV written by ``write_csv`` with a declared schema.
+
+    NULL and empty strings stay apart: an unquoted empty field is NULL and a
+    quoted one (``""``) is an empty string.
+    """
+    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns(
+        {c: F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)) for c in strings}
+    )
 
 
 def read_entities(spark: SparkSession, path: str, entity: str) -> DataFrame:
