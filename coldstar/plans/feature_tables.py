@@ -259,3 +259,22 @@ SELECT 'user' AS entity, user_id AS id, count(*) AS n_reviews, avg(score) AS mea
 UNION ALL
 SELECT 'business', business_id, count(*), avg(score) FROM sc GROUP BY business_id
 """
+
+
+def checkin_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """168 zero-filled weekly slot columns per check-in histogram."""
+    return features.checkin_grid(Tables(spark, data_dir).checkins)
+
+
+def _grid_sql() -> str:
+    cols = ",\n       ".join(
+        f"coalesce(checkin_info['{h}-{d}'], 0)::BIGINT AS c_{d}_{h:02d}" for d in range(7) for h in range(24)
+    )
+    return f"""
+SELECT business_id, split,
+       {cols}
+FROM (SELECT DISTINCT ON (business_id, split) * FROM checkins)
+"""
+
+
+CHECKIN_GRID_SQL = _grid_sql()

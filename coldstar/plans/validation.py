@@ -339,3 +339,8 @@ def segment_model_holdout(t: Tables, estimator_for, **kw) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col("label") - F.col("base"), 2))).alias("baseline_rmse"),
         F.sqrt(F.avg(F.pow(F.col("label") - F.col("mu"), 2))).alias("mean_rmse"),
     )
+
+
+def segment_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE per segment of the segment forests against both baselines."""
+    return segment_model_holdout(Tables(spark, data_dir), lambda k: models.forest(15, 10, seed=42 + k))
