@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -51,6 +52,19 @@ def logistic(l1: bool, reg: float = 0.01, iters: int = 100) -> LogisticRegressio
     )
 
 
+def least_squared_error_class(classes: int = 5, probability: str = "probability") -> F.Column:
+    """The class with the least expected squared error under the model's class
+    probabilities: the whole class nearest the expected class.
+
+    For ordered classes such as whole stars scored by squared error this is
+    the Bayes decision; the most likely class over-predicts the common top
+    classes whenever the features carry little signal.
+    """
+    p = vector_to_array(F.col(probability))
+    expected = sum((p[i] * i for i in range(1, classes)), F.lit(0.0))
+    return F.least(F.greatest(F.round(expected, 0), F.lit(0.0)), F.lit(float(classes - 1)))
+
+
 def linear(reg: float = 0.0) -> LinearRegression:
     """Least-squares linear regression with an intercept."""
     return LinearRegression(featuresCol=FEATURES, labelCol="label", regParam=reg, fitIntercept=True)
@@ -110,10 +124,17 @@ def fit_segment(
         data.unpersist()
 
 
-def score_segment(model: PipelineModel, rows: DataFrame, segment: Segment) -> DataFrame:
-    """``review_id, prediction`` for one segment's scoring rows."""
+def score_segment(
+    model: PipelineModel, rows: DataFrame, segment: Segment, prediction: F.Column | None = None
+) -> DataFrame:
+    """``review_id, prediction`` for one segment's scoring rows.
+
+    ``prediction`` replaces the model's own prediction column, for instance
+    with a decision rule over a classifier's probabilities.
+    """
     data = prepare.fill_missing(rows, list(segment.numeric))
-    return model.transform(data).select("review_id", F.col("prediction").cast("double"))
+    pred = F.col("prediction") if prediction is None else prediction
+    return model.transform(data).select("review_id", pred.cast("double").alias("prediction"))
 
 
 # -- factorisation -------------------------------------------------------------

@@ -290,6 +290,7 @@ def segment_model_scores(
     label_in: Callable | None = None,
     label_out: Callable | None = None,
     segment_zero: Callable[[F.Column], F.Column] | None = None,
+    prediction: Callable[[], F.Column] | None = None,
     progress_dir: str | None = None,
     parallelism: int = 5,
 ) -> DataFrame:
@@ -298,6 +299,8 @@ def segment_model_scores(
     ``estimator_for(k)`` gives segment k's estimator.  ``label_in`` maps the
     star label before fitting (classes for logistic models), ``label_out``
     maps predictions back to stars; both default to clipping to [1, 5].
+    ``prediction`` builds the column read from each fitted model in place of
+    its own prediction (a decision rule over class probabilities).
     With ``progress_dir`` each segment's predictions are saved and reused.
     """
     rated = train_reviews if train_reviews is not None else t.rated_reviews()
@@ -315,7 +318,8 @@ def segment_model_scores(
         if rows.limit(1).count() == 0:
             return None
         model = models.fit_segment(rows, seg, encoder, estimator_for(k), label_in)
-        scored = models.score_segment(model, segments.segment_scoring_rows(frame, seg), seg).select(
+        pred = prediction() if prediction is not None else None
+        scored = models.score_segment(model, segments.segment_scoring_rows(frame, seg), seg, pred).select(
             "review_id", F.lit(k).cast("int").alias("segment"), out_fn(F.col("prediction")).alias("stars")
         )
         if target:
@@ -341,7 +345,7 @@ def segment_model_scores(
 def segment_forest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segment forests (15 trees, depth 10), baseline for segment 0."""
     t = Tables(spark, data_dir)
-    return segment_model_scores(t, t.final_requests(), lambda k: models.forest(15, 10, seed=42 + k))
+    return segment_model_scores(t, t.final_requests(), **forest_settings())
 
 
 def run_segment_forest_submission(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -352,36 +356,67 @@ def run_segment_forest_submission(spark: SparkSession, data_dir: str, out_dir: s
     """
     t = Tables(spark, data_dir)
     preds = segment_model_scores(
-        t, t.final_requests(), lambda k: models.forest(15, 10, seed=42 + k),
-        progress_dir=os.path.join(out_dir, "segments"),
+        t, t.final_requests(), **forest_settings(), progress_dir=os.path.join(out_dir, "segments"),
     )
     files.write_predictions(preds.orderBy("review_id"), os.path.join(out_dir, "submission"))
     return preds
 
 
-def segment_boosting(spark: SparkSession, data_dir: str, loss: str = "squared") -> DataFrame:
-    """Boosted trees per segment (20 rounds, depth 7, step 0.1)."""
-    t = Tables(spark, data_dir)
-    return segment_model_scores(t, t.final_requests(), lambda k: models.boosting(loss, 20, 7, 0.1, seed=42 + k))
+def forest_settings(trees: int = 15, depth: int = 10) -> dict:
+    """Segment forests as ``segment_model_scores`` keyword arguments."""
+    return dict(estimator_for=lambda k: models.forest(trees, depth, seed=42 + k))
 
 
-def segment_logistic(spark: SparkSession, data_dir: str, reg: float = 0.01) -> DataFrame:
-    """Five-class logistic model per segment: L2 for 1-3, L1 for 4-5; whole stars."""
-    t = Tables(spark, data_dir)
-    return segment_model_scores(
-        t,
-        t.final_requests(),
-        lambda k: models.logistic(l1=k >= 4, reg=reg),
+def boosting_settings(loss: str = "squared") -> dict:
+    """Boosted trees per segment: 20 rounds, depth 7, step 0.1, seeded."""
+    return dict(estimator_for=lambda k: models.boosting(loss, 20, 7, 0.1, seed=42 + k))
+
+
+def logistic_settings(reg: float = 0.01, decision: str = "least_squared_error") -> dict:
+    """Five-class logistic models per segment: L2 for 1-3, L1 for 4-5.
+
+    Classes are stars minus one.  ``decision`` picks the predicted class:
+    ``least_squared_error`` (default) takes the whole class nearest the
+    model's expected class, the choice with the least expected squared error,
+    which is how the predictions are judged; ``most_likely`` takes the class
+    of highest probability.  Segment 0 gets the bias baseline rounded to a
+    whole star.
+    """
+    if decision not in ("least_squared_error", "most_likely"):
+        raise ValueError(f"unknown decision rule: {decision}")
+    rule = (lambda: models.least_squared_error_class(5)) if decision == "least_squared_error" else None
+    return dict(
+        estimator_for=lambda k: models.logistic(l1=k >= 4, reg=reg),
         label_in=lambda c: c - 1,
         label_out=lambda c: (c + 1).cast("double"),
         segment_zero=lambda c: F.round(c, 0),
+        prediction=rule,
     )
 
 
+def linear_settings(reg: float = 0.0) -> dict:
+    """Least-squares linear regression with an intercept per segment."""
+    return dict(estimator_for=lambda k: models.linear(reg))
+
+
+def segment_boosting(spark: SparkSession, data_dir: str, loss: str = "squared") -> DataFrame:
+    """Boosted trees per segment (20 rounds, depth 7, step 0.1)."""
+    t = Tables(spark, data_dir)
+    return segment_model_scores(t, t.final_requests(), **boosting_settings(loss))
+
+
+def segment_logistic(
+    spark: SparkSession, data_dir: str, reg: float = 0.01, decision: str = "least_squared_error"
+) -> DataFrame:
+    """Five-class logistic model per segment, whole stars (see ``logistic_settings``)."""
+    t = Tables(spark, data_dir)
+    return segment_model_scores(t, t.final_requests(), **logistic_settings(reg, decision))
+
+
 def segment_linear(spark: SparkSession, data_dir: str, reg: float = 0.0) -> DataFrame:
     """Least-squares linear regression per segment, clipped to [1, 5]."""
     t = Tables(spark, data_dir)
-    return segment_model_scores(t, t.final_requests(), lambda k: models.linear(reg))
+    return segment_model_scores(t, t.final_requests(), **linear_settings(reg))
 
 
 # -- single-forest variants -----------------------------------------------------------

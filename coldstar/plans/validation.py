@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from coldstar.functions import columns as C
 from coldstar.operators import baselines, blending, evaluation, models, prepare, segments
-from coldstar.plans.scoring import als_predictions, baseline_inputs, routed_requests
+from coldstar.plans.scoring import (
+    als_predictions, baseline_inputs, forest_settings, routed_requests, segment_model_scores,
+)
 from coldstar.sources.tables import Tables
 
 HOLDOUT_TREES = (10, 20, 30, 40)
@@ -322,8 +324,6 @@ def segment_model_holdout(t: Tables, estimator_for, **kw) -> DataFrame:
     scored like requests.  Returns ``segment, n, model_rmse, baseline_rmse,
     mean_rmse`` (bias baseline and global mean, both from the fit part).
     """
-    from coldstar.plans.scoring import segment_model_scores
-
     split = evaluation.holdout_split(t.rated_reviews())
     fit = split.filter(F.col("part") == "fit").drop("part")
     valid = split.filter(F.col("part") == "validation").drop("part")
@@ -343,4 +343,4 @@ def segment_model_holdout(t: Tables, estimator_for, **kw) -> DataFrame:
 
 def segment_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE per segment of the segment forests against both baselines."""
-    return segment_model_holdout(Tables(spark, data_dir), lambda k: models.forest(15, 10, seed=42 + k))
+    return segment_model_holdout(Tables(spark, data_dir), **forest_settings())

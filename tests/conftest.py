@@ -50,3 +50,8 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         path = os.path.join(data_root(), "sf0.001")
     return path
+
+
+@pytest.fixture(scope="session")
+def sf_large() -> str:
+    return os.path.join(data_root(), "sf0.1")
