@@ -219,3 +219,25 @@ def test_segment_forest_rerun_skips_finished_segments(spark, sf_small):
     sub = files.read_predictions(spark, os.path.join(out, "submission"))
     assert sub.count() == Tables(spark, sf_small).final_requests().count()
     assert sub.filter((F.col("stars") < 1) | (F.col("stars") > 5) | F.col("stars").isNull()).count() == 0
+
+
+def test_exact_quantiles_match_numpy_on_odd_groups(spark):
+    from coldstar.functions.stats import exact_quantiles
+
+    rng = np.random.default_rng(11)
+    rows = [("hot", float(x)) for x in rng.normal(size=30000)]
+    rows += [("ties", float(x)) for x in rng.integers(0, 4, size=3000)]
+    rows += [("one", 5.0), ("two", -1.0), ("two", 3.0), ("nulls", None), ("nulls", 2.0), ("nulls", 2.0)]
+    rows += [("same", 7.5)] * 50
+    df = spark.createDataFrame(rows, "g string, x double").repartition(7)
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = exact_quantiles(df, ["g"], "x", probs).collect()
+    by_group = {}
+    for g, x in rows:
+        if x is not None:
+            by_group.setdefault(g, []).append(x)
+    assert len(got) == len(by_group) * len(probs)
+    for r in got:
+        assert r["value"] == pytest.approx(float(np.quantile(np.array(by_group[r["g"]]), r["p"])), rel=1e-12, abs=1e-12)
+    whole = exact_quantiles(df, [], "x", [0.5]).collect()
+    assert whole[0]["value"] == pytest.approx(float(np.median([x for _, x in rows if x is not None])))
