@@ -53,6 +53,18 @@ def mark_best(results: DataFrame, by: str, metric: str, tie_break: Sequence[str]
     return results.withColumn("best", F.row_number().over(w) == 1)
 
 
+def validation_curve(results: DataFrame, param: str, metric: str = "mse", by: str = "segment") -> DataFrame:
+    """The metric by parameter value per ``by`` group, best value marked.
+
+    Each point is the lowest metric over the other settings tried at that
+    value; rows whose metric is NULL or NaN are left out.  ``best`` marks the
+    value with the lowest metric, ties to the lower value.
+    """
+    ok = F.col(metric).isNotNull() & ~F.isnan(F.col(metric))
+    curve = results.filter(ok).groupBy(by, param).agg(F.min(metric).alias(metric))
+    return mark_best(curve, by, metric, [param])
+
+
 def run_parallel(tasks: Iterable[Callable[[], object]], parallelism: int = 4) -> list:
     """Run independent Spark jobs a few at a time, keeping their order."""
     tasks = list(tasks)

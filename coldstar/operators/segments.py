@@ -248,3 +248,12 @@ def side_features(tables: Tables, k: int = 20, seed: int = 7) -> tuple[DataFrame
     )
     users = features.name_group_flags(tables.reviewers_in("training", "final"), tables.name_labels)
     return biz, users
+
+
+def with_side_features(frame: DataFrame, business_side: DataFrame, user_side: DataFrame) -> DataFrame:
+    """Left-join the business and user side columns onto a frame keyed by
+    ``business_id`` and ``user_id``; rows without side columns stay, NULL-filled.
+
+    Both sides hold one row per id, so the frame keeps its row count.
+    """
+    return frame.join(business_side, "business_id", "left").join(user_side, "user_id", "left")

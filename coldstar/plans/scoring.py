@@ -256,11 +256,7 @@ def side_feature_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = t.reviews.select("review_id", "user_id", "business_id")
     train_biz = biz.filter(F.col("split") == "training").drop("split")
     train_users = users.filter(F.col("split") == "training").drop("split")
-    return (
-        frames.join(keys, "review_id", "left")
-        .join(train_biz, "business_id", "left")
-        .join(train_users, "user_id", "left")
-    )
+    return segments.with_side_features(frames.join(keys, "review_id", "left"), train_biz, train_users)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

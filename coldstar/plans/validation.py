@@ -131,6 +131,14 @@ def holdout_search(spark: SparkSession, data_dir: str, trees=HOLDOUT_TREES, dept
     return evaluation.mark_best(res, "segment", "mse", ["trees", "depth"])
 
 
+def validation_curve(spark: SparkSession, data_dir: str, param: str = "depth") -> DataFrame:
+    """Hold-out MSE of segment forests by ``param`` (``depth`` or ``trees``),
+    the best over the other parameter at each value, best value marked."""
+    if param not in ("depth", "trees"):
+        raise ValueError(f"unknown search parameter: {param}")
+    return evaluation.validation_curve(holdout_search(spark, data_dir).drop("best"), param, "mse")
+
+
 CV_SCHEMA = T.StructType(
     [
         T.StructField("segment", T.IntegerType()),

@@ -203,3 +203,37 @@ def test_category_review_means_worked_case(spark):
 def test_daypart_job_on_odd_tables_keeps_the_total(spark, odd_dir):
     parts = feature_tables.checkin_dayparts(spark, odd_dir)
     assert parts.filter(F.col("weekday_early_mrng") < 0).count() == 0
+
+
+def test_validation_curve_takes_the_best_per_value_and_marks_one(spark):
+    from coldstar.operators import evaluation
+
+    # Made-up search results: a tie between depths, a NaN and a NULL metric.
+    rows = [
+        (1, 10, 2, 1.30), (1, 20, 2, 1.20), (1, 10, 4, 1.10), (1, 20, 4, 1.25),
+        (1, 10, 6, 1.10), (1, 20, 6, float("nan")), (2, 10, 2, None), (2, 20, 2, 0.90),
+        (2, 10, 4, 0.95),
+    ]
+    results = spark.createDataFrame(rows, "segment int, trees int, depth int, mse double")
+    got = {(r["segment"], r["depth"]): (r["mse"], r["best"]) for r in evaluation.validation_curve(results, "depth").collect()}
+    want = {}
+    for seg, _, depth, mse in rows:
+        if mse is None or mse != mse:
+            continue
+        want[(seg, depth)] = min(mse, want.get((seg, depth), float("inf")))
+    assert {k: v[0] for k, v in got.items()} == pytest.approx(want)
+    assert sorted(k for k, v in got.items() if v[1]) == [(1, 4), (2, 2)]
+
+
+def test_side_features_keep_every_frame_row(spark):
+    from coldstar.operators import segments
+
+    # Made-up frame rows, one without any side columns.
+    frame = spark.createDataFrame([("r1", "u1", "b1"), ("r2", "u2", "b9"), ("r3", "u9", "b1")], "review_id string, user_id string, business_id string")
+    biz = spark.createDataFrame([("b1", 3.5)], "business_id string, avg_stars_cluster_ll double")
+    users = spark.createDataFrame([("u1", 1, 0), ("u2", 0, 1)], "user_id string, u_male int, u_female int")
+    got = {r["review_id"]: r for r in segments.with_side_features(frame, biz, users).collect()}
+    assert set(got) == {"r1", "r2", "r3"}
+    assert got["r1"]["avg_stars_cluster_ll"] == 3.5 and got["r1"]["u_male"] == 1
+    assert got["r2"]["avg_stars_cluster_ll"] is None and got["r2"]["u_female"] == 1
+    assert got["r3"]["u_male"] is None
