@@ -138,15 +138,28 @@ def score_segment(
 
 
 # -- factorisation -------------------------------------------------------------
-def als(rank: int = 100, iters: int = 25, reg: float = 0.3, seed: int = 10) -> ALS:
-    """Explicit ALS on dense ids; unknown ids are dropped at scoring."""
+def als(rank: int = 100, iters: int = 25, reg: float = 0.3, seed: int = 10, blocks: int = 10) -> ALS:
+    """Explicit ALS on dense ids; unknown ids are dropped at scoring.
+
+    ``blocks`` sets the user and item block counts, the parallelism of each
+    half-iteration; ``als_blocks`` sizes it from the cluster.
+    """
     return ALS(
         rank=rank, maxIter=iters, regParam=reg, seed=seed, userCol="uid", itemCol="bid",
         ratingCol="residual", implicitPrefs=False, coldStartStrategy="drop", nonnegative=False,
-        checkpointInterval=10,
+        checkpointInterval=10, numUserBlocks=blocks, numItemBlocks=blocks,
     )
 
 
+def als_blocks(spark) -> int:
+    """One block per core of the cluster.
+
+    Solving the rank-r normal equations is the bulk of each iteration even
+    for small fits, so the blocks should keep every core busy.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def als_inputs(rated: DataFrame, mu: DataFrame, user_ids: DataFrame, business_ids: DataFrame) -> DataFrame:
     """Ratings as (uid, bid, residual) with residual = stars - mu."""
     r = prepare.to_dense(rated, user_ids, "user_id", "uid")

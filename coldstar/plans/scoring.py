@@ -163,7 +163,8 @@ def als_predictions(
     user_ids = prepare.dense_ids(rated, "user_id")
     business_ids = prepare.dense_ids(rated, "business_id")
     ratings = models.als_inputs(rated, b.mu, user_ids, business_ids)
-    model = models.als(rank, iters, reg, seed).fit(models.stable_partitions(ratings))
+    ratings = models.stable_partitions(ratings).persist()
+    model = models.als(rank, iters, reg, seed, models.als_blocks(t.spark)).fit(ratings)
     eligible = requests
     if need_profiles:
         eligible = prepare.known_pairs(requests, t.reviewers_in("training"), t.businesses_in("training"))
