@@ -216,6 +216,40 @@ def als_parameter_search(spark: SparkSession, data_dir: str, grid=ALS_GRID, para
     return spark.createDataFrame(rows, "rank int, reg double, n bigint, rmse double")
 
 
+def als_holdout(t: Tables, rank: int = 100, iters: int = 25, reg: float = 0.3, seed: int = 10) -> DataFrame:
+    """Hold-out RMSE of factorisation against the bias baseline on the rows it scores.
+
+    Fitted on the fit part; validation reviews whose user and business were
+    fitted get factorisation scores.  Returns one row ``n, als_rmse,
+    baseline_rmse, mean_rmse`` over those rows, both baselines also from
+    the fit part.
+    """
+    split = evaluation.holdout_split(t.rated_reviews())
+    fit = split.filter(F.col("part") == "fit").drop("part")
+    valid = split.filter(F.col("part") == "validation").drop("part")
+    preds, _, _, _ = als_predictions(t, valid, fit, rank=rank, iters=iters, reg=reg, seed=seed, need_profiles=False)
+    b = baseline_inputs(t, fit)
+    base = baselines.bias_baseline(valid, b.mu, b.users, b.businesses).withColumnRenamed("stars", "base")
+    rows = (
+        preds.filter(F.col("source") == "als")
+        .join(base, "review_id")
+        .join(valid.select("review_id", F.col("stars").cast("double").alias("label")), "review_id")
+        .crossJoin(F.broadcast(b.mu))
+    )
+    return rows.agg(
+        F.count("*").alias("n"),
+        F.sqrt(F.avg(F.pow(F.col("label") - F.col("stars"), 2))).alias("als_rmse"),
+        F.sqrt(F.avg(F.pow(F.col("label") - F.col("base"), 2))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.pow(F.col("label") - F.col("mu"), 2))).alias("mean_rmse"),
+    )
+
+
+def als_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE of factorisation (rank 100, 25 iterations, regularisation
+    0.3, seed 10) against both baselines on the validation rows it scores."""
+    return als_holdout(Tables(spark, data_dir))
+
+
 # -- saved model outputs ----------------------------------------------------------------
 def model_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error of each saved model per segment, best model marked."""
