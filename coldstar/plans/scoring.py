@@ -465,14 +465,15 @@ def metadata_forest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata_forest_scores(t, t.final_requests(), t.rated_reviews())
 
 
-def global_forest_scores(t: Tables, requests: DataFrame, rated: DataFrame) -> DataFrame:
-    """One forest on business metadata for requests whose business has a final profile."""
+def global_forest_scores(t: Tables, requests: DataFrame, rated: DataFrame, business_split: str = "final") -> DataFrame:
+    """One forest on business metadata for requests whose business has a
+    profile in ``business_split`` (final requests: the final profiles)."""
     seg = segments.Segment(0, False, True, tuple(METADATA_BUSINESS), True, False)
     wide = segments.training_frame(t, rated)
     encoder = segments.category_encoder(t)
     rows = segments.segment_training_rows(wide, seg)
     model = models.fit_segment(rows, seg, encoder, models.forest(10, 8, seed=11))
-    fb = segments.business_features(t, "final")
+    fb = segments.business_features(t, business_split)
     sr = requests.join(fb, "business_id", "inner").select("review_id", *seg.numeric, "categories")
     return models.score_segment(model, sr, seg).select("review_id", C.clip("prediction").alias("stars"))
 

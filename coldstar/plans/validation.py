@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from coldstar.functions import columns as C
 from coldstar.operators import baselines, blending, evaluation, models, prepare, segments
 from coldstar.plans.scoring import (
-    als_predictions, baseline_inputs, forest_settings, routed_requests, segment_model_scores,
+    als_predictions, baseline_inputs, forest_settings, global_forest_scores, routed_requests,
+    segment_model_scores,
 )
 from coldstar.sources.tables import Tables
 
@@ -244,6 +245,30 @@ def als_holdout(t: Tables, rank: int = 100, iters: int = 25, reg: float = 0.3, s
     )
 
 
+def global_forest_holdout(t: Tables) -> DataFrame:
+    """Hold-out RMSE of the business-metadata forest against the global mean.
+
+    Fitted on the fit part; validation reviews are scored with their
+    training business profile.  One row ``n, model_rmse, mean_rmse``.
+    """
+    split = evaluation.holdout_split(t.rated_reviews())
+    fit = split.filter(F.col("part") == "fit").drop("part")
+    valid = split.filter(F.col("part") == "validation").drop("part")
+    scored = global_forest_scores(t, valid.select("review_id", "business_id"), fit, business_split="training")
+    mu = baseline_inputs(t, fit).mu
+    rows = scored.join(valid.select("review_id", F.col("stars").cast("double").alias("label")), "review_id")
+    return rows.crossJoin(F.broadcast(mu)).agg(
+        F.count("*").alias("n"),
+        F.sqrt(F.avg(F.pow(F.col("label") - F.col("stars"), 2))).alias("model_rmse"),
+        F.sqrt(F.avg(F.pow(F.col("label") - F.col("mu"), 2))).alias("mean_rmse"),
+    )
+
+
+def global_forest_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE of the business-metadata forest against the global mean."""
+    return global_forest_holdout(Tables(spark, data_dir))
+
+
 def als_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE of factorisation (rank 100, 25 iterations, regularisation
     0.3, seed 10) against both baselines on the validation rows it scores."""

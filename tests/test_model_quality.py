@@ -44,3 +44,25 @@ def test_factorisation_beats_the_mean_on_the_rows_it_scores(spark, sf_large):
     r = validation.als_holdout(Tables(spark, sf_large)).first()
     assert r["n"] > 0
     assert r["als_rmse"] < r["mean_rmse"], r
+
+
+def test_metadata_forest_beats_the_mean(spark, sf_large):
+    r = validation.global_forest_holdout(Tables(spark, sf_large)).first()
+    assert r["n"] > 0
+    assert r["model_rmse"] < r["mean_rmse"], r
+
+
+def test_search_picks_settings_better_than_the_mean(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    from coldstar.operators import evaluation, segments
+
+    t = Tables(spark, sf_mid)
+    best = {r["segment"]: r["mse"] for r in validation.holdout_search(spark, sf_mid).filter("best").collect()}
+    assert set(best) == set(segments.SEGMENTS)
+    wide = segments.training_frame(t)
+    for k, seg in segments.SEGMENTS.items():
+        rows = evaluation.holdout_split(segments.segment_training_rows(wide, seg).select("review_id", "label"))
+        mu = rows.filter(F.col("part") == "fit").agg(F.avg("label")).first()[0]
+        mean_mse = rows.filter(F.col("part") == "validation").agg(F.avg(F.pow(F.col("label") - F.lit(mu), 2))).first()[0]
+        assert best[k] < mean_mse, (k, best[k], mean_mse)
