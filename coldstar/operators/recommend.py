@@ -15,6 +15,10 @@ this postcode" without pairing queries with candidate businesses:
 3. When the query's user has rated a candidate at the query's own postcode,
    that user's best such business wins; this is an equi-join on
    (user, category, postcode).
+
+``recommend_unseen`` ranks the unreviewed businesses of the query's own
+group by clipped bias-baseline prediction, again without pairing a query
+with every business of its group (see its docstring).
 """
 
 from __future__ import annotations
@@ -156,6 +160,33 @@ def recommend_nearby_with(queries: DataFrame, best: DataFrame, mine: DataFrame,
     )
 
 
+def _dyadic_blocks(lo: F.Column, hi: F.Column, levels: int) -> F.Column:
+    """The canonical aligned blocks covering positions [lo, hi), as an array of
+    ``(level, block)`` structs: block b of level j covers [b * 2^j, (b + 1) * 2^j).
+
+    At most two blocks per level, the leftmost and rightmost ones inside the
+    range whose parent block is not inside it.
+    """
+
+    def shl(c: F.Column, j: F.Column) -> F.Column:
+        return F.call_function("shiftleft", c, j)
+
+    def shr(c: F.Column, j: F.Column) -> F.Column:
+        return F.call_function("shiftright", c, j)
+
+    def inside(b: F.Column, j: F.Column) -> F.Column:
+        return (shl(b, j) >= lo) & (shl(b + 1, j) <= hi)
+
+    def at_level(j: F.Column) -> F.Column:
+        first = shr(lo + shl(F.lit(1).cast("bigint"), j) - 1, j)
+        last = shr(hi, j) - 1
+        ends = F.array_distinct(F.array(first, last))
+        kept = F.filter(ends, lambda b: inside(b, j) & ~inside(shr(b, F.lit(1)), j + 1))
+        return F.transform(kept, lambda b: F.struct(j.alias("level"), b.alias("block")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), at_level))
+
+
 def recommend_unseen(
     queries: DataFrame,
     reviews: DataFrame,
@@ -164,25 +195,129 @@ def recommend_unseen(
     business_bias: DataFrame,
     mu: DataFrame,
     k: int = 3,
+    levels: int = 40,
 ) -> DataFrame:
     """Top k open businesses in the query's category and postcode the user has
-    not reviewed, by clipped bias-baseline prediction, then business id."""
-    q = parsed_queries(queries)
+    not reviewed, by clipped bias-baseline prediction, then business id.
+
+    No query is paired with every business of its group.  For a user with
+    x = mu + user bias, the prediction clip(x + business bias) orders a
+    (category, postcode) group as: businesses clipped at 5 by id, then the
+    unclipped ones by bias (descending) and id, then those clipped at 1 by id.
+    In the group's bias order (descending, then id) the three parts are
+    contiguous ranges, found per query with as-of counts.  The top k unseen
+    lie among the first m = k + s of that order, s being the user's reviewed
+    businesses in the group, so each query takes only: the m smallest ids of
+    each clipped range, read from aligned power-of-two blocks of the bias
+    order ranked by id (at most two blocks per level), and the first m
+    unclipped positions.  Work per query is O(m log n) rows for a group of n
+    businesses; exact up to distinct biases closer than the sum's rounding.
+    """
+    g = ["category", "zip"]
     cands = candidate_businesses(businesses).select("business_id", "category", "zip")
-    pairs = q.join(cands, (q["category"] == cands["category"]) & (q["qzip"] == cands["zip"])).select(
-        "query_id", "user_id", "business_id"
+    biz = cands.join(business_bias, "business_id", "left").select(
+        *g, "business_id", F.coalesce("bb", F.lit(0.0)).alias("bb")
+    )
+    in_group = Window.partitionBy(*g)
+    pos = biz.select(
+        *g, "business_id", "bb",
+        (F.row_number().over(in_group.orderBy(F.desc("bb"), F.asc("business_id"))) - 1).alias("pos"),
+        F.count("*").over(in_group).alias("n"),
     )
+    runs = pos.groupBy(*g, "bb").agg(F.min("pos").alias("run_start"), F.max("pos").alias("run_end"))
+    pos = pos.join(runs, g + ["bb"]).persist()
+
     seen = reviews.select("user_id", "business_id").distinct()
-    unseen = pairs.join(seen, ["user_id", "business_id"], "left_anti")
-    scored = (
-        unseen.join(user_bias, "user_id", "left")
-        .join(business_bias, "business_id", "left")
+    seen_here = seen.join(biz.select(*g, "business_id"), "business_id").groupBy("user_id", *g).agg(
+        F.count("*").alias("s")
+    )
+    qs = (
+        parsed_queries(queries)
+        .withColumnRenamed("qzip", "zip")
+        .join(user_bias, "user_id", "left")
         .crossJoin(F.broadcast(mu))
+        .join(seen_here, ["user_id", *g], "left")
         .select(
-            "query_id", "business_id",
-            C.clip(F.col("mu") + F.coalesce("ub", F.lit(0.0)) + F.coalesce("bb", F.lit(0.0))).alias("predicted"),
+            "query_id", "user_id", *g,
+            (F.col("mu") + F.coalesce("ub", F.lit(0.0))).alias("x"),
+            (F.lit(k) + F.coalesce("s", F.lit(0))).cast("bigint").alias("m"),
         )
     )
+
+    # As-of counts over the union of biases and thresholds: top = #(bb >= 5 - x),
+    # rest = #(bb > 1 - x), both in the bias order.
+    keyed = pos.select(*g, F.col("bb").alias("v"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("query_id"))
+    top_q = qs.select(*g, (F.lit(5.0) - F.col("x")).alias("v"), F.lit(1).alias("kind"), "query_id")
+    rest_q = qs.select(*g, (F.lit(1.0) - F.col("x")).alias("v"), F.lit(-1).alias("kind"), "query_id")
+    running = Window.partitionBy(*g).orderBy(F.desc("v"), F.asc("kind")).rowsBetween(Window.unboundedPreceding, 0)
+    counted = keyed.unionByName(top_q).unionByName(rest_q).select(
+        "query_id", "kind", F.count(F.when(F.col("kind") == 0, 1)).over(running).alias("c")
+    ).filter(F.col("kind") != 0)
+    bounds = counted.groupBy("query_id").agg(
+        F.max(F.when(F.col("kind") == 1, F.col("c"))).alias("top_t"),
+        F.max(F.when(F.col("kind") == -1, F.col("c"))).alias("rest_t"),
+    )
+    qb = qs.join(bounds, "query_id")
+
+    # Settle each boundary with the exact prediction at its two neighbours:
+    # equal biases share a side, so a boundary moves by whole runs.
+    probe = qb.select(
+        "query_id", *g,
+        F.explode(F.array(
+            F.struct(F.lit("top_in").alias("tag"), (F.col("top_t") - 1).alias("p")),
+            F.struct(F.lit("top_out").alias("tag"), F.col("top_t").alias("p")),
+            F.struct(F.lit("rest_in").alias("tag"), (F.col("rest_t") - 1).alias("p")),
+            F.struct(F.lit("rest_out").alias("tag"), F.col("rest_t").alias("p")),
+        )).alias("pr"),
+    ).select("query_id", *g, "pr.tag", F.col("pr.p").alias("pos"))
+    looked = probe.join(pos.select(*g, "pos", "bb", "run_start", "run_end"), g + ["pos"]).groupBy("query_id").pivot(
+        "tag", ["top_in", "top_out", "rest_in", "rest_out"]
+    ).agg(F.first(F.struct("bb", "run_start", "run_end")))
+    qb = qb.join(looked, "query_id", "left")
+    x = F.col("x")
+    top = (
+        F.when(F.col("top_in").isNotNull() & ~(x + F.col("top_in.bb") >= 5.0), F.col("top_in.run_start"))
+        .when(F.col("top_out").isNotNull() & (x + F.col("top_out.bb") >= 5.0), F.col("top_out.run_end") + 1)
+        .otherwise(F.col("top_t"))
+    )
+    rest = (
+        F.when(F.col("rest_in").isNotNull() & (x + F.col("rest_in.bb") <= 1.0), F.col("rest_in.run_start"))
+        .when(F.col("rest_out").isNotNull() & ~(x + F.col("rest_out.bb") <= 1.0), F.col("rest_out.run_end") + 1)
+        .otherwise(F.col("rest_t"))
+    )
+    n_of = pos.select(*g, "n").distinct()
+    qb = qb.select("query_id", "user_id", *g, "x", "m", top.cast("bigint").alias("top"), rest.cast("bigint").alias("rest")).join(
+        n_of, g
+    ).withColumn("rest", F.greatest("rest", "top"))
+
+    # Blocks of the bias order, each ranked by id.
+    blocks = pos.select(
+        *g, "business_id", "bb", "pos",
+        F.explode(F.sequence(F.lit(0), F.ceil(F.log2(F.col("n"))).cast("int"))).alias("level"),
+    ).withColumn("block", F.call_function("shiftright", F.col("pos"), F.col("level")))
+    blocks = blocks.withColumn(
+        "r",
+        (F.row_number().over(Window.partitionBy(*g, "level", "block").orderBy("business_id")) - 1).cast("bigint"),
+    )
+    ranges = qb.select(
+        "query_id", "user_id", *g, "m",
+        F.explode(F.concat(_dyadic_blocks(F.lit(0).cast("bigint"), F.col("top"), levels),
+                           _dyadic_blocks(F.col("rest"), F.col("n"), levels))).alias("b"),
+    ).select(
+        "query_id", "user_id", *g, F.col("b.level").alias("level"), F.col("b.block").alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("m") - 1)).alias("r"),
+    )
+    clipped = ranges.join(blocks, g + ["level", "block", "r"]).select("query_id", "user_id", "business_id", "bb")
+    middle = qb.filter(F.col("rest") > F.col("top")).select(
+        "query_id", "user_id", *g,
+        F.explode(F.sequence(F.col("top"), F.least(F.col("top") + F.col("m"), F.col("rest")) - 1)).alias("pos"),
+    ).join(pos.select(*g, "pos", "business_id", "bb"), g + ["pos"]).select("query_id", "user_id", "business_id", "bb")
+
+    picked = clipped.unionByName(middle).dropDuplicates(["query_id", "business_id"])
+    unseen = picked.join(seen, ["user_id", "business_id"], "left_anti")
+    scored = unseen.join(qs.select("query_id", "x"), "query_id").select(
+        "query_id", "business_id", C.clip(F.col("x") + F.col("bb")).alias("predicted")
+    )
     w = Window.partitionBy("query_id").orderBy(F.desc("predicted"), F.asc("business_id"))
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "business_id", "predicted")

@@ -241,3 +241,54 @@ def test_exact_quantiles_match_numpy_on_odd_groups(spark):
         assert r["value"] == pytest.approx(float(np.quantile(np.array(by_group[r["g"]]), r["p"])), rel=1e-12, abs=1e-12)
     whole = exact_quantiles(df, [], "x", [0.5]).collect()
     assert whole[0]["value"] == pytest.approx(float(np.median([x for _, x in rows if x is not None])))
+
+
+def test_recommend_unseen_matches_brute_force_with_clipping_and_ties(spark):
+    from coldstar.functions import columns as C
+    from coldstar.operators import recommend
+
+    # Made-up businesses, reviewers and queries: one large group with runs of
+    # equal biases, users whose bias clips predictions at 5 or at 1, reviewed
+    # candidates, an unknown user and a NULL user.
+    rng = np.random.default_rng(5)
+    mu = 3.5
+    biz, bias = [], {}
+    for i in range(300):
+        zip_code = "85001" if i < 240 else "85002"
+        cats = ["Food"] if i % 3 else ["Food", "Bars"]
+        biz.append((f"b{i:03d}", f"Name {i}", "Town", f"1 Main St {zip_code}", cats, bool(i % 7), 0.0))
+        bias[f"b{i:03d}"] = float(rng.choice([-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5])) if i % 11 else None
+    users = {"hi": 1.4, "lo": -2.4, "mid": 0.1, "edge": 0.0, "floor": -3.4, "ceiling": 3.0}
+    reviews = [("hi", f"b{i:03d}") for i in range(0, 240, 4)] + [("lo", f"b{i:03d}") for i in range(1, 240, 9)]
+    queries = [(1, "hi", "Food", "85001"), (2, "lo", "Food", "85001"), (3, "mid", "Food", "85001"),
+               (4, "ghost", "Bars", "85001"), (5, None, "Food", "85002"), (6, "edge", "Bars", "85002"),
+               (7, "hi", "Food", "99999"), (8, "mid", "Food", " 85001 "), (9, "floor", "Bars", "85002"),
+               (10, "floor", "Food", "85002"), (11, "ceiling", "Food", "85001"), (12, "edge", "Food", "85001"),
+               (13, "floor", "Food", "85001")]
+    k = 5
+    bdf = spark.createDataFrame(biz, "business_id string, name string, city string, full_address string, categories array<string>, open boolean, stars double")
+    rdf = spark.createDataFrame(reviews, "user_id string, business_id string")
+    qdf = spark.createDataFrame(queries, "query_id bigint, user_id string, category string, zip_code string")
+    ub = spark.createDataFrame(list(users.items()), "user_id string, ub double")
+    bb = spark.createDataFrame(list(bias.items()), "business_id string, bb double")
+    mdf = spark.createDataFrame([(mu,)], "mu double")
+    got = recommend.recommend_unseen(qdf, rdf, bdf, ub, bb, mdf, k=k).collect()
+
+    seen = set(reviews)
+    want = []
+    for qid, user, cat, zc in queries:
+        z = zc.strip()
+        if not z.isdigit():
+            continue
+        x = mu + users.get(user, 0.0)
+        rows = []
+        for bid, _, _, addr, cats, is_open, _ in biz:
+            if is_open and cat in cats and addr.split(" ")[-1] == z and (user, bid) not in seen:
+                p = min(5.0, max(1.0, x + (bias[bid] if bias[bid] is not None else 0.0)))
+                rows.append((-p, bid))
+        for rank, (neg, bid) in enumerate(sorted(rows)[:k], start=1):
+            want.append((qid, rank, bid, -neg))
+    got_rows = sorted((r["query_id"], r["rank"], r["business_id"], r["predicted"]) for r in got)
+    assert [g[:3] for g in got_rows] == sorted(w[:3] for w in want)
+    for g, w in zip(got_rows, sorted(want)):
+        assert g[3] == pytest.approx(w[3])
