@@ -286,6 +286,41 @@ def dense_ids(values: DataFrame, key: str, partitions: int | None = None) -> Dat
     )
 
 
+def running_sum_within(
+    df: DataFrame,
+    groups: list[str],
+    order: list[F.Column],
+    weight: F.Column,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the running sum of ``weight`` within each group in ``order``,
+    the current row included (``weight`` 1 gives the row number from 1).
+
+    No group is gathered in one task: rows are range-partitioned by group and
+    order, summed within each partition, and shifted by the group's totals in
+    the partitions before it (one row per partition and group moves).  The
+    partitioned rows are checkpointed so both uses of them, and any
+    recomputation after a lost executor, see the same partitions.  Rows tied
+    on the whole order key may take either order among themselves.
+    """
+    from coldstar.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in groups] + list(order)
+    ranged = df.withColumn("__w", weight).repartitionByRange(n, *keys).withColumn("__p", F.spark_partition_id())
+    within = Window.partitionBy("__p", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("__s", F.sum("__w").over(within)).checkpoint(eager=True)
+    totals = local.groupBy("__p", *groups).agg(F.sum("__w").alias("__t"))
+    earlier = Window.partitionBy(*groups).orderBy("__p")
+    offsets = totals.select("__p", *groups, (F.sum("__t").over(earlier) - F.col("__t")).alias("__o"))
+    return local.join(offsets, ["__p", *groups]).withColumn(out, F.col("__o") + F.col("__s")).drop(
+        "__p", "__w", "__s", "__o"
+    )
+
+
 def to_dense(df: DataFrame, mapping: DataFrame, key: str, out: str) -> DataFrame:
     """Replace string ids with dense ids; rows without a mapping are dropped."""
     m = mapping.select(F.col("id").alias(key), F.col("dense_id").alias(out))

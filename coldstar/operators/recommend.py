@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldstar.functions import columns as C
+from coldstar.operators import prepare
 
 
 def candidate_businesses(businesses: DataFrame) -> DataFrame:
@@ -218,14 +219,11 @@ def recommend_unseen(
     biz = cands.join(business_bias, "business_id", "left").select(
         *g, "business_id", F.coalesce("bb", F.lit(0.0)).alias("bb")
     )
-    in_group = Window.partitionBy(*g)
-    pos = biz.select(
-        *g, "business_id", "bb",
-        (F.row_number().over(in_group.orderBy(F.desc("bb"), F.asc("business_id"))) - 1).alias("pos"),
-        F.count("*").over(in_group).alias("n"),
-    )
+    pos = prepare.running_sum_within(biz, g, [F.desc("bb"), F.asc("business_id")], F.lit(1), "pos")
+    pos = pos.withColumn("pos", F.col("pos") - 1)
+    sizes = biz.groupBy(*g).agg(F.count("*").alias("n"))
     runs = pos.groupBy(*g, "bb").agg(F.min("pos").alias("run_start"), F.max("pos").alias("run_end"))
-    pos = pos.join(runs, g + ["bb"]).persist()
+    pos = pos.join(runs, g + ["bb"]).join(sizes, g).persist()
 
     seen = reviews.select("user_id", "business_id").distinct()
     seen_here = seen.join(biz.select(*g, "business_id"), "business_id").groupBy("user_id", *g).agg(
@@ -249,9 +247,9 @@ def recommend_unseen(
     keyed = pos.select(*g, F.col("bb").alias("v"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("query_id"))
     top_q = qs.select(*g, (F.lit(5.0) - F.col("x")).alias("v"), F.lit(1).alias("kind"), "query_id")
     rest_q = qs.select(*g, (F.lit(1.0) - F.col("x")).alias("v"), F.lit(-1).alias("kind"), "query_id")
-    running = Window.partitionBy(*g).orderBy(F.desc("v"), F.asc("kind")).rowsBetween(Window.unboundedPreceding, 0)
-    counted = keyed.unionByName(top_q).unionByName(rest_q).select(
-        "query_id", "kind", F.count(F.when(F.col("kind") == 0, 1)).over(running).alias("c")
+    counted = prepare.running_sum_within(
+        keyed.unionByName(top_q).unionByName(rest_q), g, [F.desc("v"), F.asc("kind")],
+        F.when(F.col("kind") == 0, 1).otherwise(0), "c",
     ).filter(F.col("kind") != 0)
     bounds = counted.groupBy("query_id").agg(
         F.max(F.when(F.col("kind") == 1, F.col("c"))).alias("top_t"),
@@ -295,10 +293,8 @@ def recommend_unseen(
         *g, "business_id", "bb", "pos",
         F.explode(F.sequence(F.lit(0), F.ceil(F.log2(F.col("n"))).cast("int"))).alias("level"),
     ).withColumn("block", F.call_function("shiftright", F.col("pos"), F.col("level")))
-    blocks = blocks.withColumn(
-        "r",
-        (F.row_number().over(Window.partitionBy(*g, "level", "block").orderBy("business_id")) - 1).cast("bigint"),
-    )
+    blocks = prepare.running_sum_within(blocks, g + ["level", "block"], [F.asc("business_id")], F.lit(1), "r")
+    blocks = blocks.withColumn("r", (F.col("r") - 1).cast("bigint"))
     ranges = qb.select(
         "query_id", "user_id", *g, "m",
         F.explode(F.concat(_dyadic_blocks(F.lit(0).cast("bigint"), F.col("top"), levels),

@@ -292,3 +292,24 @@ def test_recommend_unseen_matches_brute_force_with_clipping_and_ties(spark):
     assert [g[:3] for g in got_rows] == sorted(w[:3] for w in want)
     for g, w in zip(got_rows, sorted(want)):
         assert g[3] == pytest.approx(w[3])
+
+
+def test_running_sum_within_groups_matches_brute_force(spark):
+    from coldstar.operators import prepare
+
+    # Made-up rows: one hot group holding most rows, small groups, 0/1 weights.
+    rng = np.random.default_rng(9)
+    rows = [("hot", int(i), float(rng.integers(0, 50)), int(rng.integers(0, 2))) for i in range(5000)]
+    rows += [(f"g{j}", int(i), float(i % 3), 1) for j in range(20) for i in range(j + 1)]
+    df = spark.createDataFrame(rows, "g string, id bigint, v double, w int").repartition(5)
+    got = prepare.running_sum_within(df, ["g"], [F.desc("v"), F.asc("id")], F.col("w"), "s", partitions=7).collect()
+    want = {}
+    by_group = {}
+    for g, i, v, w in rows:
+        by_group.setdefault(g, []).append((-v, i, w))
+    for g, items in by_group.items():
+        total = 0
+        for _, i, w in sorted(items):
+            total += w
+            want[(g, i)] = total
+    assert {(r["g"], r["id"]): r["s"] for r in got} == want
