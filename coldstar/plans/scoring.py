@@ -164,7 +164,10 @@ def als_predictions(
     business_ids = prepare.dense_ids(rated, "business_id")
     ratings = models.als_inputs(rated, b.mu, user_ids, business_ids)
     ratings = models.stable_partitions(ratings).persist()
-    model = models.als(rank, iters, reg, seed, models.als_blocks(t.spark)).fit(ratings)
+    try:
+        model = models.als(rank, iters, reg, seed, models.als_blocks(t.spark)).fit(ratings)
+    finally:
+        ratings.unpersist()
     eligible = requests
     if need_profiles:
         eligible = prepare.known_pairs(requests, t.reviewers_in("training"), t.businesses_in("training"))
