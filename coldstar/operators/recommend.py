@@ -223,7 +223,7 @@ def recommend_unseen(
     pos = pos.withColumn("pos", F.col("pos") - 1)
     sizes = biz.groupBy(*g).agg(F.count("*").alias("n"))
     runs = pos.groupBy(*g, "bb").agg(F.min("pos").alias("run_start"), F.max("pos").alias("run_end"))
-    pos = pos.join(runs, g + ["bb"]).join(sizes, g).persist()
+    pos = pos.join(runs, g + ["bb"]).join(sizes, g)
 
     seen = reviews.select("user_id", "business_id").distinct()
     seen_here = seen.join(biz.select(*g, "business_id"), "business_id").groupBy("user_id", *g).agg(
