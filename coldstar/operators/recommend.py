@@ -207,7 +207,7 @@ def recommend_unseen(
     unclipped ones by bias (descending) and id, then those clipped at 1 by id.
     In the group's bias order (descending, then id) the three parts are
     contiguous ranges, found per query with as-of counts.  The top k unseen
-    lie among the first m = k + s of that order, s being the user's reviewed
+    lie among the first m = k + s of the prediction order, s the user's reviewed
     businesses in the group, so each query takes only: the m smallest ids of
     each clipped range, read from aligned power-of-two blocks of the bias
     order ranked by id (at most two blocks per level), and the first m

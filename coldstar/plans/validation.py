@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from coldstar.functions import columns as C
 from coldstar.operators import baselines, blending, evaluation, models, prepare, segments
 from coldstar.plans.scoring import (
-    als_predictions, baseline_inputs, forest_settings, global_forest_scores, routed_requests,
-    segment_model_scores,
+    als_predictions, baseline_inputs, boosting_settings, forest_settings, global_forest_scores,
+    linear_settings, logistic_settings, routed_requests, segment_model_scores,
 )
 from coldstar.sources.tables import Tables
 
@@ -245,6 +245,22 @@ def als_holdout(t: Tables, rank: int = 100, iters: int = 25, reg: float = 0.3, s
     )
 
 
+def segment_boosting_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE per segment of the boosted trees against both baselines."""
+    return segment_model_holdout(Tables(spark, data_dir), **boosting_settings())
+
+
+def segment_logistic_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE per segment of the logistic whole-star predictions
+    against both baselines (the bias baseline unrounded)."""
+    return segment_model_holdout(Tables(spark, data_dir), **logistic_settings())
+
+
+def segment_linear_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE per segment of the linear models against both baselines."""
+    return segment_model_holdout(Tables(spark, data_dir), **linear_settings())
+
+
 def global_forest_holdout(t: Tables) -> DataFrame:
     """Hold-out RMSE of the business-metadata forest against the global mean.
 
