@@ -378,7 +378,7 @@ def logistic_settings(reg: float = 0.01, decision: str = "least_squared_error")
     Classes are stars minus one.  ``decision`` picks the predicted class:
     ``least_squared_error`` (default) takes the whole class nearest the
     model's expected class, the choice with the least expected squared error,
-    which is how the predictions are judged; ``most_likely`` takes the class
+    the error measure of star predictions; ``most_likely`` takes the class
     of highest probability.  Segment 0 gets the bias baseline rounded to a
     whole star.
     """
