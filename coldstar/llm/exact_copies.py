@@ -9,22 +9,15 @@ rest are shuffled and compared by their full digests.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType
-
-from coldstar.llm.common import stored, without_ids
-
-#: Size of the filter, and so of what is broadcast: 2**26 bits are 8 MB.
-FILTER_BITS = 1 << 26
-HASHES = 3
-SHARD_BITS = 1 << 20
+from pyspark.sql.types import BinaryType
 
+from coldstar.llm.bit_filter import key_filter, may_pass, without_listed
+from coldstar.llm.common import stored
 
 @F.arrow_udf(BinaryType())
 def text_digest(texts: pa.Array) -> pa.Array:
@@ -33,65 +26,6 @@ def text_digest(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(text.as_buffer()).digest() for text in lowered], pa.binary())
 
 
-def filter_positions(digests: pa.Array) -> np.ndarray:
-    """The bits of every digest, one row each: its leading 64-bit words modulo the filter's size."""
-    joined = b"".join(digest[: 8 * HASHES] for digest in digests.to_pylist())
-    return (np.frombuffer(joined, "<u8").reshape(-1, HASHES) % FILTER_BITS).astype(np.int64)
-
-
-def positions_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        positions, times = np.unique(filter_positions(batch.column(0)), return_counts=True)
-        shards = positions // SHARD_BITS
-        for shard in np.unique(shards):
-            own = shards == shard
-            yield pa.RecordBatch.from_pydict({
-                "shard": pa.array([int(shard)], pa.int32()),
-                "once": [(positions[own] % SHARD_BITS).astype("<u4").tobytes()],
-                "again": [(positions[own & (times > 1)] % SHARD_BITS).astype("<u4").tobytes()],
-            })
-
-
-def repeated_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold the positions that reach this task into one bitmap per shard of bits set more than once."""
-    counts: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            seen = counts.setdefault(row["shard"], np.zeros(SHARD_BITS, np.uint8))
-            once = np.frombuffer(row["once"], "<u4")
-            seen[once] = np.minimum(seen[once] + 1, 2)
-            seen[np.frombuffer(row["again"], "<u4")] = 2
-    for shard, seen in counts.items():
-        yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "bits": [np.packbits(seen > 1).tobytes()]})
-
-
-def repeat_filter(digests: DataFrame) -> Callable[[Column], Column]:
-    """A test, for the digests in the one-column frame, of whether one may occur more than once.
-
-    It never misses a repeat.  However many rows there are, the driver and
-    every executor hold ``FILTER_BITS`` bits; a filter too full to tell single
-    rows apart only sends more of them through the shuffle.
-    """
-    shards = (
-        digests.mapInArrow(positions_by_shard, "shard int, once binary, again binary")
-        .repartition(FILTER_BITS // SHARD_BITS, "shard")
-        .mapInArrow(repeated_bits, "shard int, bits binary")
-        .collect()
-    )
-    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
-    for shard, bits in shards:
-        bitmap[shard * SHARD_BITS // 8 :][: SHARD_BITS // 8] = np.frombuffer(bits, np.uint8)
-    shared = digests.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.arrow_udf(BooleanType())
-    def may_repeat(column: pa.Array) -> pa.Array:
-        positions = filter_positions(column)
-        bits = shared.value[positions // 8] >> (7 - positions % 8).astype(np.uint8) & 1
-        return pa.array(bits.all(axis=1))
-
-    return may_repeat
-
-
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, the id of the row that stays, group size, kept, and the digest in hex.
 
@@ -100,7 +34,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id stay only when no copy has one; rows that share the largest id all stay.
     """
     digests = stored(docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest")), "digests")
-    marked = digests.withColumn("repeats", repeat_filter(digests.select("digest"))(F.col("digest")))
+    key = F.xxhash64("digest")
+    marked = digests.withColumn("repeats", may_pass(key_filter(digests.select(key), least=2), key))
     single = marked.where(~F.col("repeats")).select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     suspects = marked.where("repeats")
     groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
@@ -114,4 +49,4 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns."""
     copies = exact_copies(docs, id_col, text_col).where(~F.col("kept")).select("doc_id")
-    return without_ids(docs, copies, id_col)
+    return without_listed(docs, copies, id_col)

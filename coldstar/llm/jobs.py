@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstar.llm import chat, exact_copies, leaks, near_copies, pieces, quality, sentence_spans, url_filter
+from coldstar.llm import chat, exact_copies, leaks, near_copies, pieces, quality, repeated_bytes, sentence_spans, url_filter
 from coldstar.llm.common import read_table
 
 #: Host and path rules that come before the learned URL filter.
@@ -68,3 +68,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to, over shingles of four words."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 400 bytes or more of the corpus, and a digest of what doesn't."""
+    return repeated_bytes.drop_repeated_bytes(read_table(spark, data_dir, "documents"))

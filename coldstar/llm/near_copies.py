@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from coldstar.llm.common import stored, text_slices, without_ids
+from coldstar.llm.bit_filter import scrambled, split_by_ids, without_listed
+from coldstar.llm.common import stored, text_slices
 from coldstar.llm.components import connected_components
 
 #: Numbers kept per document.
@@ -37,13 +38,6 @@ BLOCK = 512
 NONE = np.iinfo(np.int64).max
 
 
-def scrambled(numbers: np.ndarray) -> np.ndarray:
-    """64-bit finaliser: every input bit sways every output bit."""
-    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-        numbers = (numbers ^ (numbers >> np.uint64(29))) * np.uint64(factor)
-    return numbers ^ (numbers >> np.uint64(32))
-
-
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's runs of ``size`` words.
 
@@ -260,7 +254,8 @@ def near_copies(
     sets = classes.select("one.doc_id", "n", "one.sketch").where("doc_id is not null")
     families = connected_components(candidate_links(sets)).toDF("doc_id", "family")
     sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
-    members = texts.join(families.join(sizes, "family"), "doc_id")
+    similar, _ = split_by_ids(texts, families.select("doc_id"), "doc_id")
+    members = similar.join(families.join(sizes, "family"), "doc_id")
 
     @F.arrow_udf(BinaryType())
     def packed_shingles(column: pa.Array) -> pa.Array:
@@ -282,4 +277,4 @@ def near_copies(
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group, with all its columns."""
     copies = near_copies(docs, id_col, text_col).where(~F.col("kept")).select("doc_id")
-    return without_ids(docs, copies, id_col)
+    return without_listed(docs, copies, id_col)
