@@ -27,7 +27,9 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: A run of spaces with the word behind it; every encoded text starts with a space.
 WORD = re.compile(rb" +[^ ]*")
 #: Words that a Python worker remembers at most.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
+#: Words that are split side by side, which bounds the memory for their possible pieces.
+AT_ONCE = 20_000
 
 
 @dataclass
@@ -176,8 +178,8 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list({word for row in words for word in row if word not in self.known})
-        if new:
-            self.known.update(zip(new, split_words(self.trie, new)))
+        for low in range(0, len(new), AT_ONCE):
+            self.known.update(zip(new[low : low + AT_ONCE], split_words(self.trie, new[low : low + AT_ONCE])))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), "<i4") for row in words]
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -217,7 +217,7 @@ def repeated_windows(group: list[tuple[bytes, list]], length: int) -> pa.RecordB
     return pa.RecordBatch.from_pydict({"doc_id": docs[owner[low]], "start": low + place[owner[low]], "stop": high + place[owner[low]] + length})
 
 
-def merge_ranges(length: int, most_bytes: int = 1 << 22):
+def merge_ranges(length: int, most_bytes: int = 1 << 21):
     """Merge the runs of every range and report repeated windows among suffixes that share their start."""
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
