@@ -42,7 +42,7 @@ def without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     return rows.join(listed, rows[id_col].eqNullSafe(listed["listed_id"]), "left_anti")
 
 
-def text_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, most_bytes: int = 1 << 18) -> Iterator[pa.Array]:
     """Consecutive parts of ``texts`` of about ``most_bytes`` each, so that arrays per byte stay small.
 
     A longer text is a part of its own.
@@ -56,3 +56,4 @@ def text_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array
         total += size
     if len(sizes):
         yield texts[start:]
+    pa.default_memory_pool().release_unused()

@@ -27,9 +27,9 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: A run of spaces with the word behind it; every encoded text starts with a space.
 WORD = re.compile(rb" +[^ ]*")
 #: Words that a Python worker remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Words that are split side by side, which bounds the memory for their possible pieces.
-AT_ONCE = 20_000
+AT_ONCE = 10_000
 
 
 @dataclass

@@ -109,7 +109,7 @@ def shared_prefix(one: bytes, other: bytes, known: int = 0) -> int:
     return known + size - (apart.bit_length() + 7) // 8
 
 
-def front_coded_runs(length: int, repeated, bounds: list[bytes], most_suffixes: int = 20_000):
+def front_coded_runs(length: int, repeated, bounds: list[bytes], most_suffixes: int = 10_000):
     """Sorted runs of the suffixes whose start may occur again, cut at ``bounds``."""
 
     def run(part: int, rows: list[tuple]) -> pa.RecordBatch:
@@ -217,7 +217,7 @@ def repeated_windows(group: list[tuple[bytes, list]], length: int) -> pa.RecordB
     return pa.RecordBatch.from_pydict({"doc_id": docs[owner[low]], "start": low + place[owner[low]], "stop": high + place[owner[low]] + length})
 
 
-def merge_ranges(length: int, most_bytes: int = 1 << 21):
+def merge_ranges(length: int, most_bytes: int = 1 << 19):
     """Merge the runs of every range and report repeated windows among suffixes that share their start."""
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
