@@ -11,8 +11,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The weekly check-in key is "H-D": hour 0-23, a dash, day 0-6 (0 is Sunday).
-CHECKIN_KEY_PATTERN = r"^([0-9]{1,2})-([0-9])$"
+# The weekly check-in key is "H-D": hour 0-23 without a leading zero, a dash, day 0-6 (0 is Sunday).
+CHECKIN_KEY_PATTERN = r"^([0-9]|1[0-9]|2[0-3])-([0-6])\z"
 
 # Inclusive hour bands of a day, and the two day groups, used for day parts.
 HOUR_BANDS = (
@@ -85,7 +85,7 @@ def last_address_token(address: str | Column) -> Column:
 def postcode(address: str | Column) -> Column:
     """Last space-separated token of an address when it is all ASCII digits."""
     tok = last_address_token(address)
-    return F.when(tok.rlike(r"^[0-9]+$"), tok)
+    return F.when(tok.rlike(r"^[0-9]+\z"), tok)
 
 
 def postcode_or_unknown(address: str | Column) -> Column:
@@ -100,12 +100,12 @@ def numeric_postcode(address: str | Column) -> Column:
 def query_postcode(zip_code: str | Column) -> Column:
     """A query's postcode: trimmed, all digits, as a number; otherwise NULL."""
     z = F.trim(col(zip_code))
-    return _digits_to_long(F.when(z.rlike(r"^[0-9]+$"), z))
+    return _digits_to_long(F.when(z.rlike(r"^[0-9]+\z"), z))
 
 
 def _digits_to_long(c: Column) -> Column:
-    # Longer digit strings than a long can hold are not postcodes.
-    return F.when(F.length(c) <= 18, c.cast("bigint"))
+    # Leading zeros don't count; a number beyond a long is no postcode.
+    return F.regexp_replace(c, "^0+(?=[0-9])", "").try_cast("bigint")
 
 
 def ascii_lower(c: str | Column) -> Column:

@@ -199,16 +199,18 @@ def weighted_corr(points: DataFrame, x: str, y: str, w: str) -> DataFrame:
         F.sum(ws).alias("__n"),
         (F.sum(ws * xs) / F.sum(ws)).alias("__mx"),
         (F.sum(ws * ys) / F.sum(ws)).alias("__my"),
+        ((F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))).alias("__varies"),
     )
     dx, dy = xs - F.col("__mx"), ys - F.col("__my")
     m = clean.crossJoin(F.broadcast(means)).agg(
         F.first("__n").alias("n"),
+        F.first("__varies").alias("varies"),
         F.sum(ws * dx * dy).alias("sxy"),
         F.sum(ws * dx * dx).alias("sxx"),
         F.sum(ws * dy * dy).alias("syy"),
     )
     r = F.when(
-        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.col("varies") & (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
         F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
     )
     return m.select(F.coalesce(F.col("n"), F.lit(0.0)).cast("bigint").alias("points"), r.alias("corr"))

@@ -38,8 +38,9 @@ def review_sentiment(reviews: DataFrame, lexicon: DataFrame, stop_words: DataFra
     stops = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("__stop"))
     lex = lexicon.select(F.col("word").alias("token"), F.col("score"))
     occ = reviews.select("review_id", F.explode_outer(C.letter_tokens("text")).alias("token"))
-    kept = occ.join(F.broadcast(stops), "token", "left").filter(F.col("__stop").isNull())
-    scored = kept.join(F.broadcast(lex), "token", "left")
+    known = occ.join(F.broadcast(stops), "token", "left").join(lex, "token", "left")
+    # Stop words stay as rows without a score, so that a review of nothing else keeps its row.
+    scored = known.select("review_id", F.when(F.col("__stop").isNull(), F.col("score")).alias("score"))
     agg = scored.groupBy("review_id").agg(
         F.sum("score").alias("__sum"), F.count("score").alias("n_matched")
     )

@@ -482,7 +482,7 @@ WITH c AS (SELECT DISTINCT ON (business_id) * FROM checkins WHERE split = 'train
 b AS (SELECT DISTINCT ON (business_id) * FROM businesses WHERE split = 'training' AND stars IS NOT NULL),
 e AS (SELECT business_id, unnest(map_entries(checkin_info)) AS kv FROM c),
 s AS (SELECT business_id, split_part(kv.key, '-', 1)::INT AS h, split_part(kv.key, '-', 2)::INT AS d,
-             coalesce(kv.value, 0) AS n FROM e WHERE regexp_full_match(kv.key, '[0-9]{1,2}-[0-9]'))
+             coalesce(kv.value, 0) AS n FROM e WHERE regexp_full_match(kv.key, '([0-9]|1[0-9]|2[0-3])-[0-6]'))
 SELECT b.stars, (d * 24 + h)::INT AS hour_of_week, sum(n)::BIGINT AS checkins
 FROM s JOIN b USING (business_id) WHERE h <= 23 AND d <= 6 GROUP BY 1, 2
 """

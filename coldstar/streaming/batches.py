@@ -18,17 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def earlier_answers(spark: SparkSession, out_dir: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
-    """Answers committed by batches before ``batch_id``."""
-    done = []
-    if os.path.isdir(out_dir):
-        for d in os.listdir(out_dir):
-            if d.startswith("batch=") and int(d.split("=", 1)[1]) < batch_id:
-                if os.path.exists(os.path.join(out_dir, d, "_SUCCESS")):
-                    done.append(os.path.join(out_dir, d))
-    if not done:
-        return None
-    return spark.read.schema(schema).parquet(*done)
+def earlier_answers(spark: SparkSession, out_dir: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Answers committed by batches before ``batch_id``, found by Spark itself wherever ``out_dir`` lies."""
+    answers = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(out_dir)
+    return answers.where(F.col("batch") < batch_id).drop("batch")
 
 
 def answer_stream(
@@ -49,10 +42,11 @@ def answer_stream(
         spark = batch.sparkSession
         fresh = answer(batch).select(*schema.fieldNames()).dropDuplicates(list(keys))
         prior = earlier_answers(spark, out_dir, batch_id, schema)
-        if prior is not None:
-            fresh = fresh.join(prior.select(*keys), list(keys), "left_anti")
+        fresh = fresh.join(prior.select(*keys), list(keys), "left_anti")
         fresh.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
 
+    # An empty batch before the first, so that the folder can always be read.
+    stream.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(os.path.join(out_dir, "batch=-1"))
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
@@ -64,25 +58,15 @@ def answer_stream(
 
 def read_answers(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     """Every committed answer of the stream."""
-    done = earlier_answers(spark, out_dir, 1 << 62, schema)
-    if done is None:
-        return spark.createDataFrame([], schema)
-    return done
+    return earlier_answers(spark, out_dir, 1 << 62, schema)
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally matching ``pattern``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 100) -> DataFrame:
+    """Parquet rows arriving in ``source``, a folder of part files or a single file."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a static side table once and read it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def all_rows_struct(schema: T.StructType) -> list:
-    return [F.col(f.name) for f in schema.fields]

@@ -32,12 +32,12 @@ ANSWER = T.StructType(
 )
 
 
-def run_query_stream(spark: SparkSession, data_dir: str, source_dir: str, pattern: str | None, work_dir: str) -> DataFrame:
+def run_query_stream(spark: SparkSession, data_dir: str, source: str, work_dir: str, files_per_batch: int = 100) -> DataFrame:
     t = Tables(spark, data_dir)
     best, mine = recommend.nearby_index(t.rated_reviews(), t.businesses_in("training"))
     best = batches.materialize(best, os.path.join(work_dir, "static", "best"))
     mine = batches.materialize(mine, os.path.join(work_dir, "static", "mine"))
-    stream = batches.file_stream(spark, source_dir, schemas.REC_QUERIES, pattern)
+    stream = batches.file_stream(spark, source, schemas.REC_QUERIES, files_per_batch)
     out = os.path.join(work_dir, "answers")
     batches.answer_stream(
         stream, lambda b: recommend.recommend_nearby_with(b, best, mine), ["query_id"], ANSWER,
@@ -50,4 +50,4 @@ def streaming_nearby_recommendations(spark: SparkSession, data_dir: str) -> Data
     """Stream the recommendation queries of ``data_dir`` through the nearby rule."""
     from coldstar.session import scratch_path
 
-    return run_query_stream(spark, data_dir, data_dir, "rec_queries.parquet", scratch_path(spark, "query-stream"))
+    return run_query_stream(spark, data_dir, os.path.join(data_dir, "rec_queries.parquet"), scratch_path(spark, "query-stream"))

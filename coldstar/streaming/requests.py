@@ -55,11 +55,11 @@ def score_batch(batch: DataFrame, mu: DataFrame, ub: DataFrame, bb: DataFrame) -
     )
 
 
-def run_request_stream(spark: SparkSession, data_dir: str, source_dir: str, pattern: str | None, work_dir: str) -> DataFrame:
-    """Score every request file in ``source_dir`` as a stream; return the result."""
+def run_request_stream(spark: SparkSession, data_dir: str, source: str, work_dir: str, files_per_batch: int = 100) -> DataFrame:
+    """Score every request file in ``source`` as a stream; return the result."""
     t = Tables(spark, data_dir)
     mu, ub, bb = static_biases(t, os.path.join(work_dir, "static"))
-    stream = batches.file_stream(spark, source_dir, schemas.REQUESTS, pattern)
+    stream = batches.file_stream(spark, source, schemas.REQUESTS, files_per_batch)
     out = os.path.join(work_dir, "answers")
     batches.answer_stream(
         stream, lambda b: score_batch(b, mu, ub, bb), ["review_id", "user_id", "business_id"], ANSWER,
@@ -79,4 +79,4 @@ def streaming_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests table of ``data_dir`` through the scorer."""
     from coldstar.session import scratch_path
 
-    return run_request_stream(spark, data_dir, data_dir, "requests.parquet", scratch_path(spark, "request-stream"))
+    return run_request_stream(spark, data_dir, os.path.join(data_dir, "requests.parquet"), scratch_path(spark, "request-stream"))

@@ -179,7 +179,7 @@ def test_request_stream_matches_batch_whatever_the_batches(spark, odd_dir):
         folder = tempfile.mkdtemp(prefix="req-src-")
         _split_files(spark, os.path.join(odd_dir, "requests.parquet"), folder, parts, seed)
         work = tempfile.mkdtemp(prefix="req-stream-")
-        got = request_stream.run_request_stream(spark, odd_dir, _flatten(folder), None, work)
+        got = request_stream.run_request_stream(spark, odd_dir, _flatten(folder), work, files_per_batch=1)
         assert oracle.spark_rows(got) == want
 
 
@@ -191,8 +191,8 @@ def test_query_stream_restarts_without_loss_or_repeat(spark, odd_dir):
     _split_files(spark, os.path.join(odd_dir, "rec_queries.parquet"), folder, 4, 3)
     src = _flatten(folder)
     work = tempfile.mkdtemp(prefix="q-stream-")
-    query_stream.run_query_stream(spark, odd_dir, src, None, work)
-    got = query_stream.run_query_stream(spark, odd_dir, src, None, work)
+    query_stream.run_query_stream(spark, odd_dir, src, work, files_per_batch=1)
+    got = query_stream.run_query_stream(spark, odd_dir, src, work, files_per_batch=1)
     assert oracle.spark_rows(got) == want
 
 
