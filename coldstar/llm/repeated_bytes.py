@@ -197,24 +197,47 @@ def merged(runs: list[SuffixRun]) -> Iterator[tuple[int, bytes, list]]:
             node //= 2
 
 
+def window_hashes(regions: list[bytes], length: int, most_bytes: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Two hashes of every window of the regions in order, computed for about ``most_bytes`` at a time."""
+    low = size = 0
+    for high, region in enumerate(regions, 1):
+        size += len(region)
+        if size >= most_bytes or high == len(regions):
+            sizes = np.array([len(one) for one in regions[low:high]])
+            data = np.frombuffer(b"".join(regions[low:high]), np.uint8)
+            room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
+            inside = np.flatnonzero(room >= length)
+            yield tuple(rolling_hashes(data, length, factor)[inside] for factor in FACTORS)
+            low, size = high, 0
+
+
 def repeated_windows(group: list[tuple[bytes, list]], length: int) -> pa.RecordBatch:
-    """Spans of the windows that occur more than once among the suffixes with what stands before them."""
-    regions = [before + suffix for suffix, (_, _, before) in group]
-    sizes = np.array([len(region) for region in regions])
-    data = np.frombuffer(b"".join(regions), np.uint8)
-    owner = np.repeat(np.arange(len(regions)), sizes)
-    inside = np.flatnonzero(owner[: len(data) - length + 1] == owner[length - 1 :])
-    one, other = (rolling_hashes(data, length, factor)[inside] for factor in FACTORS)
-    order = np.lexsort((other, one)) if len(np.unique(one)) < len(one) else np.arange(len(one))
+    """Spans of the windows that occur more than once among the suffixes with what stands before them.
+
+    Suffixes in equal surroundings repeat each other throughout and are looked
+    at once.
+    """
+    numbers: dict[bytes, int] = {}
+    which = np.array([numbers.setdefault(before + suffix, len(numbers)) for suffix, (_, _, before) in group])
+    regions = list(numbers)
+    counts = np.array([len(region) - length + 1 for region in regions])
+    one, other = (np.concatenate(column) for column in zip(*window_hashes(regions, length)))
+    owner = np.repeat(np.arange(len(regions), dtype=np.int32), counts)
+    order = np.lexsort((other, one))
     same = (one[order][1:] == one[order][:-1]) & (other[order][1:] == other[order][:-1])
-    found = np.zeros(len(inside), bool)
+    found = (np.bincount(which) > 1)[owner]
     found[order[1:][same]] = found[order[:-1][same]] = True
-    at = inside[found]
+    at = np.flatnonzero(found)
     edge = (np.diff(at) > 1) | (np.diff(owner[at]) > 0)
     low, high = at[np.r_[True, edge][: len(at)]], at[np.r_[edge, True][: len(at)]]
-    docs, lows = (np.array([record[k] for _, record in group], np.int64) for k in (0, 1))
-    place = lows - (np.cumsum(sizes) - sizes)
-    return pa.RecordBatch.from_pydict({"doc_id": docs[owner[low]], "start": low + place[owner[low]], "stop": high + place[owner[low]] + length})
+    begins = (np.cumsum(counts) - counts)[owner[low]]
+    spans = np.bincount(owner[low], minlength=len(regions))
+    # Every suffix takes the spans of its region.
+    member = np.repeat(np.arange(len(group)), spans[which])
+    first = np.cumsum(spans) - spans
+    span = np.arange(len(member)) - np.repeat(np.cumsum(spans[which]) - spans[which], spans[which]) + first[which[member]]
+    docs, lows = (np.array([record[k] for _, record in group], np.int64)[member] for k in (0, 1))
+    return pa.RecordBatch.from_pydict({"doc_id": docs, "start": lows + (low - begins)[span], "stop": lows + (high - begins)[span] + length})
 
 
 def merge_ranges(length: int, most_bytes: int = 1 << 19):
