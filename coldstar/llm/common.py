@@ -32,6 +32,19 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def in_small_batches(docs: DataFrame, most_rows: int = 1_000) -> DataFrame:
+    """``docs``, after telling its session to hand rows to Python at most ``most_rows`` at a time.
+
+    Spark's own 10,000 whole texts at once take hundreds of megabytes on both
+    sides.  The setting stays with the session, as plans read it when they
+    run; a smaller one is left alone.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= most_rows:
+        conf.set(name, str(most_rows))
+    return docs
+
+
 def without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The rows whose id is not in the one-column frame ``ids``.
 

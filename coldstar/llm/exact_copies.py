@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from coldstar.llm.bit_filter import key_filter, may_pass, without_listed
-from coldstar.llm.common import stored
+from coldstar.llm.common import in_small_batches, stored
 
 @F.arrow_udf(BinaryType())
 def text_digest(texts: pa.Array) -> pa.Array:
@@ -33,7 +33,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     empty.  Of equal texts the one with the largest id stays.  Rows without an
     id stay only when no copy has one; rows that share the largest id all stay.
     """
-    digests = stored(docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest")), "digests")
+    digests = stored(in_small_batches(docs).select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest")), "digests")
     key = F.xxhash64("digest")
     marked = digests.withColumn("repeats", may_pass(key_filter(digests.select(key), least=2), key))
     single = marked.where(~F.col("repeats")).select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))

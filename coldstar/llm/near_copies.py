@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from coldstar.llm.bit_filter import scrambled, split_by_ids, without_listed
-from coldstar.llm.common import stored, text_slices
+from coldstar.llm.common import in_small_batches, stored, text_slices
 from coldstar.llm.components import connected_components
 
 #: Numbers kept per document.
@@ -35,6 +35,8 @@ LEAST_SHARED = 13
 WHOLE = int(SKETCH * 0.8)
 #: Documents in half a task's block.
 BLOCK = 512
+#: Pairs of sketches compared side by side, which take about 2 KB each meanwhile.
+PAIRS_AT_ONCE = 10_000
 NONE = np.iinfo(np.int64).max
 
 
@@ -82,7 +84,7 @@ def sketch_column(text: Column, size: int) -> Column:
             for found in shingle_sets(part, size):
                 mixed = scrambled(found.view(np.uint64) + np.uint64(7))
                 digest = (np.bitwise_xor.reduce(found), mixed.sum().astype(np.int64)) if len(found) else (0, 0)
-                rows.append({"n": len(found), "a": int(digest[0]), "b": int(digest[1]), "sketch": found[:SKETCH]})
+                rows.append({"n": len(found), "a": int(digest[0]), "b": int(digest[1]), "sketch": found[:SKETCH].copy()})
         types = [("n", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("sketch", pa.list_(pa.int64()))]
         return pa.array(rows, pa.struct(types))
 
@@ -154,8 +156,8 @@ def links_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             left, right = np.triu_indices(size, 1)
             at = starts[sizes == size][:, None]
             left, right = (at + left).ravel(), (at + right).ravel()
-            for low in range(0, len(left), 100_000):
-                a, b = left[low : low + 100_000], right[low : low + 100_000]
+            for low in range(0, len(left), PAIRS_AT_ONCE):
+                a, b = left[low : low + PAIRS_AT_ONCE], right[low : low + PAIRS_AT_ONCE]
                 alike = alike_sketches(sketches[a], sketches[b])
                 pairs.append(np.stack([a[alike], b[alike]]))
         for start, size in zip(starts[sizes > 16], sizes[sizes > 16]):
@@ -248,7 +250,7 @@ def near_copies(
     """
     if similarity < 0.8:
         raise ValueError("the sketches are made for a similarity of 0.8 or more")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"))
+    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"))
     sketched = stored(texts.select("doc_id", sketch_column(F.col("body"), shingle_words).alias("s")).select("doc_id", "s.*"), "sketches")
     classes = sketched.where("n > 0").groupBy("a", "b", "n").agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "sketch"))).alias("one"))
     sets = classes.select("one.doc_id", "n", "one.sketch").where("doc_id is not null")

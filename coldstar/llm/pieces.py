@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldstar.llm.common import text_slices
+from coldstar.llm.common import in_small_batches, text_slices
 
 MARKER = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -220,7 +220,7 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
         pieces = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids)))
         return pa.StructArray.from_arrays([pieces, pa.array(restored, pa.bool_())], ["pieces", "restored"])
 
-    coded = docs.select(F.col(id_col).alias("doc_id"), encode(F.col(text_col)).alias("coded"))
+    coded = in_small_batches(docs).select(F.col(id_col).alias("doc_id"), encode(F.col(text_col)).alias("coded"))
     return coded.select("doc_id", "coded.pieces", F.size("coded.pieces").alias("n_pieces"), "coded.restored")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from coldstar.llm.common import text_slices
+from coldstar.llm.common import in_small_batches, text_slices
 
 #: Classes of UTF-8 bytes: space, line break, lower case (and all non-ASCII), upper case, digit; every sign is its own.
 SPACE, BREAK, LOWER, UPPER, DIGIT, ECHO = range(6)
@@ -154,7 +154,7 @@ def train_quality_model(docs: DataFrame, text_col: str = "text", max_sample: int
     Without documents, or with votes that all point one way, the scorer calls
     everything prose.
     """
-    texts = docs.select(F.col(text_col).alias("body"))
+    texts = in_small_batches(docs).select(F.col(text_col).alias("body"))
     voted = texts.select(labeller_votes("body").alias("votes")).groupBy("votes").count().collect()
     if not voted:
         return np.zeros(FEATURES), -1.0
