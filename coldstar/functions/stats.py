@@ -43,7 +43,9 @@ def exact_quantiles(
     """Linearly interpolated quantiles, position (n - 1) * p counted from 0.
 
     Returns ``groups..., p, value`` with one row per group and probability;
-    NULL values are ignored.
+    NULL values are ignored.  ``groups`` are few, such as the names of
+    measures: one sketch row for each is broadcast, so that no input row is
+    shuffled by its group.
 
     Two passes, neither gathering a group in one task: the first takes the
     count and a mergeable sketch per group, which brackets each wanted rank
@@ -80,7 +82,7 @@ def exact_quantiles(
     # are kept, the rest only counted with their least and greatest value
     # (such a row group lies wholly between two brackets).
     counted = (
-        v.join(sketch, groups, "inner")
+        v.join(F.broadcast(sketch), groups, "inner")
         .select(
             *groups,
             "__v",
@@ -90,7 +92,7 @@ def exact_quantiles(
         .groupBy(*groups, "__j", "__vv")
         .agg(F.count("*").alias("__c"), F.min("__v").alias("__min"), F.max("__v").alias("__max"))
     )
-    counted = counted.join(sketch, groups, "inner")
+    counted = counted.join(F.broadcast(sketch), groups, "inner")
 
     probs_df = df.sparkSession.createDataFrame([(i, p) for i, p in enumerate(ps)], "__i int, p double")
     # Bounded broadcast: one row per wanted probability.

@@ -151,7 +151,7 @@ def density(values: DataFrame, points: int = 512) -> DataFrame:
 
 
 def box_stats(pairs: DataFrame, group: str, value: str) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers and outlier counts per group."""
+    """Quartiles, 1.5 IQR whiskers and outlier counts per group; groups are few, and their quartiles are broadcast."""
     q = exact_quantiles(pairs, [group], value, [0.25, 0.5, 0.75])
     qs = q.groupBy(group).agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
@@ -161,7 +161,7 @@ def box_stats(pairs: DataFrame, group: str, value: str) -> DataFrame:
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     x = F.col(value).cast("double")
-    joined = pairs.join(qs, group)
+    joined = pairs.join(F.broadcast(qs), group)
     return joined.groupBy(group, "q1", "median", "q3").agg(
         F.count("*").alias("n"),
         F.min(F.when(x >= lo, x)).alias("lower_whisker"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from coldstar.functions import columns as C
 from coldstar.operators import baselines, features, models, prepare, segments, text
 from coldstar.operators.evaluation import holdout_split, run_parallel
+from coldstar.session import shared_dir
 from coldstar.sources import files
 from coldstar.sources.tables import Tables
 
@@ -156,8 +157,6 @@ def als_predictions(
 
     Returns (predictions with ``source``, fitted ratings, model, mu).
     """
-    from coldstar.session import shared_dir
-
     shared_dir(t.spark)
     b = baseline_inputs(t, rated)
     user_ids = prepare.dense_ids(rated, "user_id")
@@ -306,7 +305,9 @@ def segment_model_scores(
     rated = train_reviews if train_reviews is not None else t.rated_reviews()
     wide = segments.training_frame(t, rated).persist()
     routed = routed_requests(t, requests)
-    frame = segments.scoring_frame(t, routed)
+    shared_dir(t.spark)
+    # Every segment reads this frame; the profiles are joined once.
+    frame = segments.scoring_frame(t, routed).checkpoint()
     encoder = segments.category_encoder(t)
     out_fn = label_out or (lambda c: C.clip(c))
 
@@ -329,17 +330,14 @@ def segment_model_scores(
 
     # Segments are independent fits: run them side by side.
     fitted = run_parallel([lambda k=k, s=s: one(k, s) for k, s in segments.SEGMENTS.items()], parallelism)
-    parts = [p for p in fitted if p is not None]
+    parts = {k: p for k, p in zip(segments.SEGMENTS, fitted) if p is not None}
     wide.unpersist()
     b = baseline_inputs(t, rated)
-    base = baselines.bias_baseline(routed, b.mu, b.users, b.businesses, keep=("review_id", "segment"))
+    left = frame.filter(~F.col("segment").isin(*parts)).select("review_id", "user_id", "business_id", "segment")
+    base = baselines.bias_baseline(left, b.mu, b.users, b.businesses, keep=("review_id", "segment"))
     zero = segment_zero or (lambda c: c)
-    modelled = prepare.stack(*parts) if parts else None
     fallback = base.select("review_id", "segment", zero(F.col("stars")).alias("stars"))
-    if modelled is not None:
-        fallback = fallback.join(modelled.select("review_id"), "review_id", "left_anti")
-        return modelled.unionByName(fallback)
-    return fallback
+    return prepare.stack(*parts.values(), fallback)
 
 
 def segment_forest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
