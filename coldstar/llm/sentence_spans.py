@@ -8,40 +8,47 @@ from pyspark.sql import functions as F
 #: A sentence or clause ends behind one of these marks; the pieces join up to the text again.
 BOUNDARY = r"(?<=[.!?;,\n])(?=[^.!?;,\n])"
 
+#: Sentences in a run, and the characters it has at least: long sentences count in pairs, very short ones by the dozen.
+RUN_LENGTHS = {2: 150, 3: 60, 12: 60}
+
 
 def sentences(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), BOUNDARY)
 
 
-def sentence_runs(docs: DataFrame, run: int, least_chars: int) -> DataFrame:
-    """A 128-bit hash of every run of ``run`` sentences with at least ``least_chars`` characters, with its place."""
-    last = F.size("parts") - run
-    said = [F.trim(F.get("parts", F.col("at") + k)) for k in range(run)]
-    return (
-        docs.where(last >= 0)
-        .select("doc_id", "parts", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-        .where(sum((F.length(part) for part in said[1:]), F.length(said[0])) >= least_chars)
-        .select("doc_id", "at", F.xxhash64(F.lit(1), *said).alias("a"), F.xxhash64(F.lit(2), *said).alias("b"))
+def sentence_runs(docs: DataFrame, lengths: dict[int, int]) -> DataFrame:
+    """A 128-bit hash, with its place, of every run of as many sentences as a key of ``lengths`` says.
+
+    The key's value is the least number of characters that such a run has.
+    """
+    least = F.element_at(F.create_map(*[F.lit(number) for pair in lengths.items() for number in pair]), F.col("run"))
+    said = docs.select("doc_id", F.transform("parts", F.trim).alias("parts")).where(F.size("parts") >= min(lengths))
+    placed = said.select("doc_id", "parts", F.explode(F.sequence(F.lit(0), F.size("parts") - min(lengths))).alias("at"))
+    runs = placed.select("doc_id", "parts", "at", F.explode(F.array(*map(F.lit, lengths))).alias("run"))
+    words = F.slice("parts", F.col("at") + 1, F.col("run"))
+    return runs.where((F.col("at") + F.col("run") <= F.size("parts")) & (F.length(F.array_join(words, "")) >= least)).select(
+        "doc_id", "at", "run", F.xxhash64(F.lit(1), "run", words).alias("a"), F.xxhash64(F.lit(2), "run", words).alias("b")
     )
 
 
 def drop_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3, least_chars: int = 60
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lengths: dict[int, int] = RUN_LENGTHS
 ) -> DataFrame:
     """One row per document: id, the text that is left, and how many sentences it had and lost.
 
-    A run of sentences that occurs anywhere before, by document id and then
-    place, goes with every sentence it covers; the first occurrence stays.
+    A run of sentences, of a length in ``lengths``, that occurs anywhere
+    before, by document id and then place, goes with every sentence it covers;
+    the first occurrence stays.
     Null texts come back empty.  Rows that repeat an id along with its text
     count as the same place and keep it.
     """
     parts = docs.select(F.col(id_col).alias("doc_id"), sentences(F.col(text_col)).alias("parts"))
-    runs = sentence_runs(parts, run, least_chars)
+    runs = sentence_runs(parts, lengths)
     place = F.struct("doc_id", "at")
     repeated = runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
     later = runs.join(repeated, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
-    marks = later.groupBy("doc_id").agg(F.collect_set("at").alias("starts")).withColumnRenamed("doc_id", "marked_id")
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + run - 1))))
+    marks = later.groupBy("doc_id").agg(F.collect_set(F.struct("at", "run")).alias("starts")).withColumnRenamed("doc_id", "marked_id")
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda one: F.sequence(one["at"], one["at"] + one["run"] - 1))))
     judged = parts.join(marks, parts["doc_id"].eqNullSafe(marks["marked_id"]), "left").withColumn("gone", F.coalesce(covered, F.array().cast("array<int>")))
     marked = F.map_from_arrays("gone", F.transform("gone", lambda at: F.lit(True)))
     left = F.filter("parts", lambda part, at: F.try_element_at(F.col("marks"), at).isNull())
