@@ -19,14 +19,24 @@ def sentences(text: Column) -> Column:
 def sentence_runs(docs: DataFrame, lengths: dict[int, int]) -> DataFrame:
     """A 128-bit hash, with its place, of every run of as many sentences as a key of ``lengths`` says.
 
-    The key's value is the least number of characters that such a run has.
+    The key's value is the least number of characters that such a run has.  Where a shorter run with no
+    higher number is long enough, it speaks for the longer one.
     """
-    least = F.element_at(F.create_map(*[F.lit(number) for pair in lengths.items() for number in pair]), F.col("run"))
+
+    def chars(run: int) -> Column:
+        return F.length(F.array_join(F.slice("parts", F.col("at") + 1, run), ""))
+
+    wanted = F.lit(False)
+    for run, least in lengths.items():
+        enough = (F.col("run") == run) & (chars(run) >= least)
+        for shorter in (other for other in lengths if other < run and lengths[other] <= least):
+            enough &= chars(shorter) < lengths[shorter]
+        wanted |= enough
     said = docs.select("doc_id", F.transform("parts", F.trim).alias("parts")).where(F.size("parts") >= min(lengths))
     placed = said.select("doc_id", "parts", F.explode(F.sequence(F.lit(0), F.size("parts") - min(lengths))).alias("at"))
     runs = placed.select("doc_id", "parts", "at", F.explode(F.array(*map(F.lit, lengths))).alias("run"))
     words = F.slice("parts", F.col("at") + 1, F.col("run"))
-    return runs.where((F.col("at") + F.col("run") <= F.size("parts")) & (F.length(F.array_join(words, "")) >= least)).select(
+    return runs.where((F.col("at") + F.col("run") <= F.size("parts")) & wanted).select(
         "doc_id", "at", "run", F.xxhash64(F.lit(1), "run", words).alias("a"), F.xxhash64(F.lit(2), "run", words).alias("b")
     )
 
