@@ -102,9 +102,10 @@ def split_by_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFram
     """``rows`` in two parts: those whose id may be in the one-column frame ``ids``, and those whose id surely isn't.
 
     Large rows can so be joined with a list of few ids without shuffling them all.
+    Ids are hashed as strings, since equal numbers of different types have different hashes.
     """
-    listed = key_filter(ids.select(F.xxhash64(ids.columns[0])))
-    maybe = may_pass(listed, F.xxhash64(rows[id_col]))
+    listed = key_filter(ids.select(F.xxhash64(F.col(ids.columns[0]).cast("string"))))
+    maybe = may_pass(listed, F.xxhash64(rows[id_col].cast("string")))
     return rows.where(maybe), rows.where(~maybe)
 
 
