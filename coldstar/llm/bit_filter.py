@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from coldstar.llm.common import stored
+
 #: Size of the filter, and so of what the driver and each executor hold: 2**26 bits are 8 MB.
 FILTER_BITS = 1 << 26
 HASHES = 3
@@ -114,3 +116,17 @@ def without_listed(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     maybe, surely = split_by_ids(rows, ids, id_col)
     listed = ids.toDF("listed_id")
     return surely.unionByName(maybe.join(listed, maybe[id_col].eqNullSafe(listed["listed_id"]), "left_anti"))
+
+
+def one_of_each(rows: DataFrame, key: str, groups: DataFrame, id_col: str, largest: bool) -> DataFrame:
+    """``rows`` without ``key``, and of each group only the row with the largest or smallest id.
+
+    ``groups`` has the keys of grouped rows and their group.  A row without an
+    id stays only when none of its group has one; among equal ids one row stays.
+    """
+    ids = rows.select(F.col(key).alias("member"), F.col(id_col).alias("id"))
+    members = stored(groups.toDF("member", "group").join(ids, "member"), "group-members")
+    order = F.max(F.struct("id", "member")) if largest else F.min(F.struct(F.isnull("id").alias("missing"), "id", "member"))
+    chosen = members.groupBy("group").agg(order.alias("best")).select(F.col("best.member").alias("member"))
+    copies = stored(members.select("member").join(chosen, "member", "left_anti"), "copies")
+    return without_listed(rows, copies, key).drop(key)

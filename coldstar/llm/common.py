@@ -32,6 +32,17 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def with_row_key(rows: DataFrame) -> tuple[DataFrame, str]:
+    """``rows`` stored with a number of its own for each, and the name of that column.
+
+    Ids may be missing or shared; the stored number tells all rows apart.
+    """
+    key = "row_key"
+    while key in map(str.lower, rows.columns):
+        key += "_"
+    return stored(rows.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
+
+
 def in_small_batches(docs: DataFrame, most_rows: int = 1_000) -> DataFrame:
     """``docs``, after telling its session to hand rows to Python at most ``most_rows`` at a time.
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from coldstar.llm.bit_filter import key_filter, may_pass, without_listed
-from coldstar.llm.common import in_small_batches, stored
+from coldstar.llm.bit_filter import key_filter, may_pass, one_of_each
+from coldstar.llm.common import in_small_batches, stored, with_row_key
 
 @F.arrow_udf(BinaryType())
 def text_digest(texts: pa.Array) -> pa.Array:
@@ -47,6 +47,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    copies = exact_copies(docs, id_col, text_col).where(~F.col("kept")).select("doc_id")
-    return without_listed(docs, copies, id_col)
+    """One document of each group with equal texts, the one with the largest id, with all its columns.
+
+    Ids may be missing or shared: every text stays once.
+    """
+    rows, key = with_row_key(docs)
+    groups = exact_copies(rows, key, text_col).where("group_size > 1").select("doc_id", "keep_id")
+    return one_of_each(rows, key, groups, id_col, largest=True)

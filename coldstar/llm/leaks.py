@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldstar.llm.common import without_ids
+from coldstar.llm.common import with_row_key, without_ids
 
 #: Positions of 12 tokens that each mask hashes (1) or ignores (0).
 MASKS = ("110110101011", "111010011011")
@@ -87,7 +87,8 @@ def find_leaks(
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without a benchmark passage, with all their columns.
 
-    Rows that share an id, or have none, share the verdict.
+    Every row is judged by its own text, also where ids are missing or shared.
     """
-    found = find_leaks(docs, benchmark, id_col, text_col).select("doc_id").distinct()
-    return without_ids(docs, found, id_col)
+    rows, key = with_row_key(docs)
+    found = find_leaks(rows, benchmark, key, text_col).select("doc_id").distinct()
+    return without_ids(rows, found, key).drop(key)

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from coldstar.llm.bit_filter import scrambled, split_by_ids, without_listed
-from coldstar.llm.common import in_small_batches, stored, text_slices
+from coldstar.llm.bit_filter import one_of_each, scrambled, split_by_ids
+from coldstar.llm.common import in_small_batches, stored, text_slices, with_row_key
 from coldstar.llm.components import connected_components
 
 #: Numbers kept per document.
@@ -277,6 +277,13 @@ def near_copies(
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group, with all its columns."""
-    copies = near_copies(docs, id_col, text_col).where(~F.col("kept")).select("doc_id")
-    return without_listed(docs, copies, id_col)
+    """One document of each group, the one with the smallest id, with all its columns.
+
+    Ids may be missing or shared: only documents with nearly equal texts count as copies.
+    """
+    rows, key = with_row_key(docs)
+    found = stored(near_copies(rows, key, text_col).select("doc_id", "component_id"), "near-copies")
+    # Rows that are their group's first are grouped only if others are.
+    others = found.where("doc_id <> component_id")
+    firsts = others.select(F.col("component_id").alias("doc_id"), "component_id").distinct()
+    return one_of_each(rows, key, others.unionByName(firsts), id_col, largest=False)
