@@ -43,6 +43,20 @@ def with_row_key(rows: DataFrame) -> tuple[DataFrame, str]:
     return stored(rows.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
 
 
+def with_group_values(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """``rows`` with the columns of ``groups``, which has one row per key and the number of its ``rows`` in ``size``.
+
+    A group of over a thousandth of all rows would fill one task of a shuffle.
+    There are fewer than a thousand of these, so they are sent to every task
+    instead.  Rows whose key is null or not in ``groups`` don't come back.
+    ``groups`` is read several times.
+    """
+    total = groups.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    large = F.broadcast(groups.where(F.col(size) * 1000 > total))
+    small = groups.where(F.col(size) * 1000 <= total)
+    return rows.join(large, keys).unionByName(rows.join(large.select(keys), keys, "left_anti").join(small, keys))
+
+
 def in_small_batches(docs: DataFrame, most_rows: int = 1_000) -> DataFrame:
     """``docs``, after telling its session to hand rows to Python at most ``most_rows`` at a time.
 

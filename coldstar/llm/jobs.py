@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstar.llm import chat, exact_copies, leaks, near_copies, pieces, quality, repeated_bytes, sentence_spans, url_filter
+from coldstar.llm import bit_neighbours, chat, exact_copies, leaks, near_copies, pieces, quality, ranked_search
+from coldstar.llm import repeated_bytes, sentence_spans, url_filter, whitening
 from coldstar.llm.common import read_table
 
 #: Host and path rules that come before the learned URL filter.
@@ -73,3 +74,18 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 400 bytes or more of the corpus, and a digest of what doesn't."""
     return repeated_bytes.drop_repeated_bytes(read_table(spark, data_dir, "documents"))
+
+
+def documents_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the group of documents with nearly the same one."""
+    return bit_neighbours.bit_neighbours(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four directions in which embeddings differ most, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their terms."""
+    return ranked_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
