@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from coldstar.llm.bit_filter import key_filter, passes, scrambled, split_by_ids
-from coldstar.llm.common import stored, text_slices
+from coldstar.llm.common import in_small_batches, stored, text_slices, with_row_key
 
 #: Bytes hashed to pick a window's suffix, and bytes that equal windows share behind its start at least.
 GRAM, SHARED = 32, 100
@@ -280,19 +280,22 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
 
 def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
-    """One row per document: id, bytes it had, bytes and runs removed, and the SHA-256 of what is left.
+    """One row per document: id, bytes it had, bytes and runs removed, and the SHA-256 and text of what is left.
 
     Texts are taken as UTF-8; null counts as empty.  A byte goes when any
     string of ``length`` bytes around it starts at another place too, in the
-    same document or another one; all copies go.  Ids have to be unique and
-    not null; rows that repeat an id share what is removed.
+    same document or another one; all copies go.  Ids may be missing or
+    shared; every row is judged by its own text.  Where a cut splits a
+    character, ``kept_text`` leaves out the rest of it; the digest has all
+    remaining bytes.
     """
     if length < 2 * SHARED:
         raise ValueError(f"length has to be {2 * SHARED} at least")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body"))
-    spans = stored(repeated_spans(texts.where("doc_id is not null"), length), "repeated-spans")
+    rows, key = with_row_key(in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("body")))
+    texts = rows.withColumnRenamed(key, "doc_id")
+    spans = stored(repeated_spans(texts.select("doc_id", "body"), length), "repeated-spans")
     removed = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    kind = StructType().add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType()).add("kept_sha256", StringType())
+    kind = StructType().add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType()).add("kept_sha256", StringType()).add("kept_text", StringType())
 
     @F.arrow_udf(kind)
     def cut(column: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
@@ -305,10 +308,10 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     runs += 1
                 end = max(end, stop)
             kept = b"".join([*left, raw[end:]])
-            rows.append(dict(zip(kind.names, (len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest()))))
-        return pa.array(rows, pa.struct(list(zip(kind.names, (pa.int64(), pa.int64(), pa.int64(), pa.string())))))
+            rows.append(dict(zip(kind.names, (len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))))
+        return pa.array(rows, pa.struct(list(zip(kind.names, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())))))
 
     maybe, surely = split_by_ids(texts, removed.select("doc_id"), "doc_id")
-    cuts = maybe.join(removed, "doc_id", "left").select("doc_id", cut("body", "spans.start", "spans.stop").alias("cut"))
+    cuts = maybe.join(removed, "doc_id", "left").select("id", cut("body", "spans.start", "spans.stop").alias("cut"))
     none = F.array().cast("array<long>")
-    return cuts.unionByName(surely.select("doc_id", cut("body", none, none).alias("cut"))).select("doc_id", "cut.*")
+    return cuts.unionByName(surely.select("id", cut("body", none, none).alias("cut"))).select(F.col("id").alias("doc_id"), "cut.*")
