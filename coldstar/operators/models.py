@@ -58,11 +58,12 @@ def least_squared_error_class(classes: int = 5, probability: str = "probability"
 
     For ordered classes such as whole stars scored by squared error this is
     the Bayes decision; the most likely class over-predicts the common top
-    classes whenever the features carry little signal.
+    classes whenever the features carry little signal.  Halfway between two
+    classes, the lower one is taken.
     """
     p = vector_to_array(F.col(probability))
     expected = sum((p[i] * i for i in range(1, classes)), F.lit(0.0))
-    return F.least(F.greatest(F.round(expected, 0), F.lit(0.0)), F.lit(float(classes - 1)))
+    return F.least(F.greatest(F.ceil(expected - 0.5).cast("double"), F.lit(0.0)), F.lit(float(classes - 1)))
 
 
 def linear(reg: float = 0.0) -> LinearRegression:

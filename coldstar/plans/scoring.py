@@ -13,6 +13,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,6 +144,33 @@ class AlsResult:
     training_rmse: float
 
 
+@dataclass
+class Factorisation:
+    """A fitted model of the residuals with the ids and ratings that went into it."""
+
+    model: ALSModel
+    ratings: DataFrame
+    mu: DataFrame
+    user_ids: DataFrame
+    business_ids: DataFrame
+
+
+def fit_factorisation(
+    spark: SparkSession, rated: DataFrame, mu: DataFrame, rank: int = 100, iters: int = 25, reg: float = 0.3, seed: int = 10
+) -> Factorisation:
+    """Factorise the residuals of ``rated``; dense ids follow the order of the string ids."""
+    shared_dir(spark)
+    user_ids = prepare.dense_ids(rated, "user_id")
+    business_ids = prepare.dense_ids(rated, "business_id")
+    ratings = models.als_inputs(rated, mu, user_ids, business_ids)
+    ratings = models.stable_partitions(ratings).persist()
+    try:
+        model = models.als(rank, iters, reg, seed, models.als_blocks(spark)).fit(ratings)
+    finally:
+        ratings.unpersist()
+    return Factorisation(model, ratings, mu, user_ids, business_ids)
+
+
 def als_predictions(
     t: Tables,
     requests: DataFrame,
@@ -152,32 +180,24 @@ def als_predictions(
     reg: float = 0.3,
     seed: int = 10,
     need_profiles: bool = True,
-) -> tuple[DataFrame, DataFrame, object, DataFrame]:
+) -> tuple[DataFrame, DataFrame, ALSModel, DataFrame]:
     """Factorisation scores where possible, bias baseline elsewhere.
 
     Returns (predictions with ``source``, fitted ratings, model, mu).
     """
-    shared_dir(t.spark)
     b = baseline_inputs(t, rated)
-    user_ids = prepare.dense_ids(rated, "user_id")
-    business_ids = prepare.dense_ids(rated, "business_id")
-    ratings = models.als_inputs(rated, b.mu, user_ids, business_ids)
-    ratings = models.stable_partitions(ratings).persist()
-    try:
-        model = models.als(rank, iters, reg, seed, models.als_blocks(t.spark)).fit(ratings)
-    finally:
-        ratings.unpersist()
+    fitted = fit_factorisation(t.spark, rated, b.mu, rank, iters, reg, seed)
     eligible = requests
     if need_profiles:
         eligible = prepare.known_pairs(requests, t.reviewers_in("training"), t.businesses_in("training"))
-    scored = models.als_scores(model, eligible.select("review_id", "user_id", "business_id"), b.mu, user_ids, business_ids)
+    scored = models.als_scores(fitted.model, eligible.select("review_id", "user_id", "business_id"), b.mu, fitted.user_ids, fitted.business_ids)
     base = baselines.bias_baseline(requests, b.mu, b.users, b.businesses)
     out = base.join(scored.withColumnRenamed("stars", "__als"), "review_id", "left").select(
         "review_id",
         F.coalesce("__als", "stars").alias("stars"),
         F.when(F.col("__als").isNotNull(), "als").otherwise("baseline").alias("source"),
     )
-    return out, ratings, model, b.mu
+    return out, fitted.ratings, fitted.model, b.mu
 
 
 def als_submission(spark: SparkSession, data_dir: str) -> DataFrame:

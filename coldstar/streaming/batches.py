@@ -62,8 +62,13 @@ def read_answers(spark: SparkSession, out_dir: str, schema: T.StructType) -> Dat
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 100) -> DataFrame:
-    """Parquet rows arriving in ``source``, a folder of part files or a single file."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    """Parquet rows arriving in ``source``, a folder of part files or a single file.
+
+    The path is given as a pattern that only it matches: Spark takes a plain
+    path for the folder of a partitioned table, which a single file is not.
+    """
+    path = source.rstrip("/")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
