@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldstar.functions import columns as C
+from coldstar.sources import files
 
 
 def with_hash(df: DataFrame, key: str = "review_id") -> DataFrame:
@@ -74,23 +75,41 @@ def run_parallel(tasks: Iterable[Callable[[], object]], parallelism: int = 4) ->
         return list(pool.map(lambda t: t(), tasks))
 
 
-def saved_points(spark: SparkSession, progress_dir: str | None, schema: T.StructType) -> DataFrame | None:
-    """Results saved by earlier runs of a search, or None."""
-    if not progress_dir or not os.path.isdir(progress_dir):
-        return None
-    done = [
-        os.path.join(progress_dir, d)
-        for d in sorted(os.listdir(progress_dir))
-        if os.path.exists(os.path.join(progress_dir, d, "_SUCCESS"))
-    ]
-    if not done:
-        return None
-    return spark.read.schema(schema).parquet(*done)
+def saved_point(spark: SparkSession, progress_dir: str | None, name: str, schema: T.StructType, run: Callable[[], tuple]) -> tuple:
+    """The one-row result of ``run``, saved as ``name`` under ``progress_dir`` and read from there if it was saved before.
 
+    Without a folder the result is only returned.
+    """
+    if not progress_dir:
+        return run()
+    path = os.path.join(progress_dir, name)
+    if not files.is_written(spark, path):
+        files.store(spark.createDataFrame([run()], schema).coalesce(1), path)
+    return tuple(spark.read.schema(schema).parquet(path).first())
 
-def point_dir(progress_dir: str, name: str) -> str:
-    return os.path.join(progress_dir, name)
 
+def cold_start_split(reviews: DataFrame, users: DataFrame, businesses: DataFrame, known_share: float = 0.8) -> DataFrame:
+    """``review_id, segment, part`` with a share of the profiles hidden, as if their users and businesses were new.
 
-def is_done(progress_dir: str | None, name: str) -> bool:
-    return bool(progress_dir) and os.path.exists(os.path.join(progress_dir, name, "_SUCCESS"))
+    ``users`` and ``businesses`` are the profiles; one without a review count
+    counts as absent.  A review whose user and business are both visible may
+    be in the fit part; all others are for validation.
+    """
+    sides = {"user_id": users, "business_id": businesses}
+    out = reviews
+    for key, profiles in sides.items():
+        counted = profiles.where("review_count is not null").select(key).distinct()
+        out = out.join(counted.withColumn(f"{key}_hidden", is_hidden(key, known_share)), key, "left")
+    user_known, business_known = (F.coalesce(~F.col(f"{key}_hidden"), F.lit(False)) for key in sides)
+    user_hidden, business_hidden = (F.coalesce(F.col(f"{key}_hidden"), F.lit(False)) for key in sides)
+    segment = (
+        F.when(user_known & business_known, 1).when(business_known, 2).when(user_known, 3)
+        .when(user_hidden & business_hidden, 4).when(business_hidden, 5).otherwise(0)
+    )
+    fit = ~user_hidden & ~business_hidden & (C.md5_fraction("review_id") < 0.7)
+    return out.select("review_id", segment.cast("int").alias("segment"), F.when(fit, "fit").otherwise("validation").alias("part"))
+
+
+def is_hidden(key: str, known_share: float = 0.8) -> F.Column:
+    """Whether the hash of an id puts its profile among the hidden ones."""
+    return C.md5_fraction(key) >= known_share

@@ -200,6 +200,25 @@ def geo_cluster_means(train_b: DataFrame, k: int = 20, seed: int = 7, max_iter:
     return labelled.join(means, "cluster").select("business_id", "cluster", "avg_stars_cluster_ll")
 
 
+def nearest_cluster_means(businesses: DataFrame, train_b: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``business_id, split`` and the mean stars of the cluster with the nearest centre, NULL without coordinates.
+
+    ``clusters`` comes from ``geo_cluster_means`` of ``train_b``, so its few
+    centres fit into one broadcast row.
+    """
+    members = clusters.join(train_b.select("business_id", "latitude", "longitude"), "business_id")
+    centres = members.groupBy("cluster").agg(
+        F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"), F.first("avg_stars_cluster_ll").alias("mean")
+    ).agg(F.collect_list(F.struct("cluster", "lat", "lon", "mean")).alias("centres"))
+    away = F.transform("centres", lambda c: F.struct(
+        (F.pow(c["lat"] - F.col("latitude"), 2) + F.pow(c["lon"] - F.col("longitude"), 2)).alias("distance"), c["cluster"], c["mean"].alias("mean")
+    ))
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return businesses.crossJoin(F.broadcast(centres)).select(
+        "business_id", "split", F.when(located, F.array_min(away)["mean"]).alias("avg_stars_cluster_ll")
+    )
+
+
 # -- biases --------------------------------------------------------------------------
 def entity_bias(profiles: DataFrame, col: str, mu_df: DataFrame, out: str) -> DataFrame:
     """Average minus the global mean; 0 when the average is NULL or below 0.01.

@@ -22,7 +22,7 @@ training and scoring frames are each built once as one wide join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
@@ -38,6 +38,9 @@ BUSINESS_BASICS = ["b_latitude", "b_longitude", "b_open", "b_review_count"]
 DAYPARTS = list(C.DAYPART_COLUMNS)
 BUSINESS_RATING = ["b_stars", "b_avg_cool", "b_avg_funny", "b_avg_useful"]
 CATEGORY_VECTOR = "b_category_flags"
+STREET_FLAGS = ["b_strt_east", "b_strt_west", "b_strt_north", "b_strt_south"]
+SIDE_MEANS = ["avg_stars_cluster_ll", "avg_stars_cluster_zip", "b_cat_avg"]
+SIDE_FLAGS = [*STREET_FLAGS, "u_male", "u_female"]
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,9 @@ class Segment:
     categories: bool
     test_profiles: bool
 
+    def with_side_columns(self) -> Segment:
+        return replace(self, numeric=(*self.numeric, *SIDE_MEANS, *SIDE_FLAGS))
+
     @property
     def feature_columns(self) -> list[str]:
         return list(self.numeric) + ([CATEGORY_VECTOR] if self.categories else [])
@@ -225,31 +231,36 @@ def segment_frames_long(frames: dict[int, DataFrame]) -> DataFrame:
 
 
 def side_features(tables: Tables, k: int = 20, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Business and user side columns for every segment frame.
+    """Business and user side columns of all training and final profiles.
 
     Business: coordinate-cluster mean, postcode mean, category mean and the
-    four street-direction flags, all fitted on training profiles.  User: the
-    two name-label flags.  Returns (business side, user side), keyed by id
-    and split.
+    four street-direction flags; the means are those of training profiles.
+    User: the two name-label flags.  Returns (business side, user side), keyed
+    by id and split.
     """
     train_b = tables.businesses_in("training")
     both_b = tables.businesses_in("training", "final")
-    cluster = features.geo_cluster_means(train_b, k=k, seed=seed).select("business_id", "avg_stars_cluster_ll")
-    zips = features.zip_means(train_b).select("business_id", F.col("avg_stars_zip").alias("avg_stars_cluster_zip"))
-    cat_means = features.category_business_means(train_b)
-    cat = features.business_category_mean(both_b, cat_means)
-    streets = features.street_direction_flags(both_b)
+    clusters = features.geo_cluster_means(train_b, k=k, seed=seed)
+    zip_means = features.business_zips(train_b).groupBy("zip").agg(F.avg("stars").alias("avg_stars_cluster_zip"))
+    zips = both_b.select("business_id", "split", C.postcode_or_unknown("full_address").alias("zip"))
+    key = ["business_id", "split"]
     biz = (
-        both_b.select("business_id", "split")
-        .join(cat, ["business_id", "split"], "left")
-        .join(streets, ["business_id", "split"], "left")
-        .join(cluster, "business_id", "left")
-        .join(zips, "business_id", "left")
+        features.nearest_cluster_means(both_b, train_b, clusters)
+        .join(zips.join(zip_means, "zip", "left").drop("zip"), key)
+        .join(features.business_category_mean(both_b, features.category_business_means(train_b)), key, "left")
+        .join(features.street_direction_flags(both_b), key, "left")
     )
     users = features.name_group_flags(tables.reviewers_in("training", "final"), tables.name_labels)
     return biz, users
 
 
+def first_profiles(side: DataFrame, key: str) -> DataFrame:
+    """One row per id from a table keyed by id and split: the training profile's, else the final one's."""
+    columns = [c for c in side.columns if c not in (key, "split")]
+    best = F.max(F.struct((F.col("split") == "training").alias("trained"), *columns))
+    return side.groupBy(key).agg(best.alias("best")).select(key, *[F.col(f"best.{c}").alias(c) for c in columns])
+
+
 def with_side_features(frame: DataFrame, business_side: DataFrame, user_side: DataFrame) -> DataFrame:
     """Left-join the business and user side columns onto a frame keyed by
     ``business_id`` and ``user_id``; rows without side columns stay, NULL-filled.

@@ -1,16 +1,15 @@
 """Scoring jobs: baselines, factorisation and per-segment models.
 
 Each job takes a Spark session and the folder holding the tables and returns
-one prediction per distinct final review id.  The ``write_*`` and ``run_*``
-functions also write the submission CSV (``review_id,stars``) and, for the
-segment models, keep each segment's predictions so that a rerun after a stop
-skips finished segments.
+one prediction per distinct final review id.  Submissions also leave a CSV
+(``review_id,stars``) under ``out_dir`` or, without it, in a new folder under
+the shared one.  A rerun with the same ``out_dir`` skips what is finished.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from coldstar.functions import columns as C
 from coldstar.operators import baselines, features, models, prepare, segments, text
 from coldstar.operators.evaluation import holdout_split, run_parallel
-from coldstar.session import shared_dir
-from coldstar.sources import files
+from coldstar.session import scratch_path, shared_dir
+from coldstar.sources import files, schemas
 from coldstar.sources.tables import Tables
 
 
@@ -42,6 +41,17 @@ def baseline_inputs(t: Tables, rated: DataFrame | None = None) -> BaselineInputs
     )
 
 
+def submitted(scores: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """``scores`` stored as a table, with the submission CSV beside it in ``submission``.
+
+    Without ``out_dir`` both go to a new folder under the shared one.
+    """
+    folder = out_dir or scratch_path(scores.sparkSession, name)
+    kept = files.store(scores, os.path.join(folder, "scores"))
+    files.store_csv(kept.select("review_id", "stars"), os.path.join(folder, "submission"))
+    return kept
+
+
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every final request gets the global mean rating."""
     t = Tables(spark, data_dir)
@@ -68,11 +78,19 @@ SELECT review_id, mu AS stars FROM req, mu
 """
 
 
-def bias_baseline_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """mu + user bias + business bias, clipped to [1, 5], for every final request."""
+def bias_baseline_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """mu + user bias + business bias, clipped to [1, 5], for every final request with a review id.
+
+    Pairs requested without a review id can't be submitted; their scores go to
+    the table ``without_review_id`` beside the submission.
+    """
     t = Tables(spark, data_dir)
     b = baseline_inputs(t)
-    return baselines.bias_baseline(t.final_requests(), b.mu, b.users, b.businesses)
+    folder = out_dir or scratch_path(spark, "bias-baseline")
+    pairs = t.requests.where("split = 'final' and review_id is null").select("user_id", "business_id").distinct()
+    side = baselines.bias_baseline(pairs, b.mu, b.users, b.businesses, keep=("user_id", "business_id"))
+    files.store(side, os.path.join(folder, "without_review_id"))
+    return submitted(baselines.bias_baseline(t.final_requests(), b.mu, b.users, b.businesses), folder, "bias-baseline")
 
 
 BIAS_BASELINE_SUBMISSION_SQL = f"""
@@ -82,10 +100,6 @@ FROM req CROSS JOIN mu LEFT JOIN ub USING (user_id) LEFT JOIN bb USING (business
 """
 
 
-def write_bias_baseline_submission(spark: SparkSession, data_dir: str, path: str) -> None:
-    files.write_predictions(bias_baseline_submission(spark, data_dir), path)
-
-
 def interim_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias-baseline score per distinct interim (user, business) pair."""
     t = Tables(spark, data_dir)
@@ -204,7 +218,7 @@ def als_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorisation of baseline residuals for known pairs, bias baseline for the rest."""
     t = Tables(spark, data_dir)
     out, _, _, _ = als_predictions(t, t.final_requests(), t.rated_reviews())
-    return out
+    return submitted(out, None, "factorisation")
 
 
 def run_als_submission(spark: SparkSession, data_dir: str, path: str) -> AlsResult:
@@ -219,9 +233,10 @@ def run_als_submission(spark: SparkSession, data_dir: str, path: str) -> AlsResu
 
 # -- segments --------------------------------------------------------------------
 def route_request_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cold-start segment of each final request."""
+    """Cold-start segment of each different final request, those without a review id included."""
     t = Tables(spark, data_dir)
-    return routed_requests(t, t.final_requests()).select("review_id", "user_id", "business_id", "segment")
+    requests = t.requests.where("split = 'final'").select("review_id", "user_id", "business_id").distinct()
+    return routed_requests(t, requests).select("review_id", "user_id", "business_id", "segment")
 
 
 def routed_requests(t: Tables, requests: DataFrame) -> DataFrame:
@@ -239,9 +254,7 @@ def _known_sql(table: str, split: str, key: str) -> str:
 
 
 ROUTE_REQUEST_SEGMENTS_SQL = f"""
-WITH fr AS (SELECT review_id, min({{'u': user_id, 'b': business_id}}) AS p FROM requests
-            WHERE split = 'final' AND review_id IS NOT NULL GROUP BY review_id),
-req AS (SELECT review_id, p.u AS user_id, p.b AS business_id FROM fr),
+WITH req AS (SELECT DISTINCT review_id, user_id, business_id FROM requests WHERE split = 'final'),
 f AS (SELECT review_id, user_id, business_id,
         user_id IN {_known_sql('reviewers', 'training', 'user_id')} AS tu,
         business_id IN {_known_sql('businesses', 'training', 'business_id')} AS tb,
@@ -282,6 +295,31 @@ def side_feature_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.with_side_features(frames.join(keys, "review_id", "left"), train_biz, train_users)
 
 
+Side = tuple[DataFrame, DataFrame]
+
+
+def exchanged_side_features(t: Tables, folder: str) -> Side:
+    """Business and user side columns, one row per id, written to a CSV file each and read back with declared types."""
+    businesses, users = segments.side_features(t)
+    names = t.reviewers_in("training", "final").select("user_id", "split", F.col("name").alias("u_name"))
+    users = segments.first_profiles(users.join(names, ["user_id", "split"]), "user_id")
+    business_path, user_path = os.path.join(folder, "business_features"), os.path.join(folder, "user_features")
+    files.store_csv(segments.first_profiles(businesses, "business_id").select(*schemas.BUSINESS_FEATURES.fieldNames()), business_path)
+    files.store_csv(users.select(*schemas.USER_FEATURES.fieldNames()), user_path)
+    return files.read_business_features(t.spark, business_path), files.read_user_features(t.spark, user_path).drop("u_name")
+
+
+def side_feature_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Segment forests with nine more columns, shown beside each score: group averages, street and name flags."""
+    t = Tables(spark, data_dir)
+    folder = out_dir or scratch_path(spark, "side-features")
+    side = exchanged_side_features(t, folder)
+    scores = segment_model_scores(t, t.final_requests(), **forest_settings(), side=side)
+    shown = segments.with_side_features(t.final_requests().select("review_id", "user_id", "business_id"), *side)
+    shown = shown.fillna(0, segments.SIDE_FLAGS).join(scores, "review_id")
+    return submitted(shown.select("review_id", "segment", *segments.SIDE_MEANS, *segments.SIDE_FLAGS, "stars"), folder, "side-features")
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """``segment, review_id, features, label`` for every segment's training rows."""
     t = Tables(spark, data_dir)
@@ -312,6 +350,8 @@ def segment_model_scores(
     prediction: Callable[[], F.Column] | None = None,
     progress_dir: str | None = None,
     parallelism: int = 5,
+    side: Side | None = None,
+    only: Collection[int] = tuple(segments.SEGMENTS),
 ) -> DataFrame:
     """One model per segment scores its requests; segment 0 gets the baseline.
 
@@ -321,19 +361,23 @@ def segment_model_scores(
     ``prediction`` builds the column read from each fitted model in place of
     its own prediction (a decision rule over class probabilities).
     With ``progress_dir`` each segment's predictions are saved and reused.
+    ``side`` adds business and user side columns to every model's features.
+    Segments not in ``only`` get the baseline too.
     """
     rated = train_reviews if train_reviews is not None else t.rated_reviews()
-    wide = segments.training_frame(t, rated).persist()
+    extended = (lambda frame: segments.with_side_features(frame, *side)) if side else (lambda frame: frame)
+    chosen = {k: s.with_side_columns() if side else s for k, s in segments.SEGMENTS.items() if k in only}
+    wide = extended(segments.training_frame(t, rated)).persist()
     routed = routed_requests(t, requests)
     shared_dir(t.spark)
     # Every segment reads this frame; the profiles are joined once.
-    frame = segments.scoring_frame(t, routed).checkpoint()
+    frame = extended(segments.scoring_frame(t, routed)).checkpoint()
     encoder = segments.category_encoder(t)
     out_fn = label_out or (lambda c: C.clip(c))
 
     def one(k: int, seg: segments.Segment) -> DataFrame | None:
         target = os.path.join(progress_dir, f"segment={k}") if progress_dir else None
-        if target and os.path.exists(os.path.join(target, "_SUCCESS")):
+        if target and files.is_written(t.spark, target):
             return t.spark.read.parquet(target)
         rows = segments.segment_training_rows(wide, seg)
         if rows.limit(1).count() == 0:
@@ -343,14 +387,11 @@ def segment_model_scores(
         scored = models.score_segment(model, segments.segment_scoring_rows(frame, seg), seg, pred).select(
             "review_id", F.lit(k).cast("int").alias("segment"), out_fn(F.col("prediction")).alias("stars")
         )
-        if target:
-            scored.write.mode("overwrite").parquet(target)
-            scored = t.spark.read.parquet(target)
-        return scored
+        return files.store(scored, target) if target else scored
 
     # Segments are independent fits: run them side by side.
-    fitted = run_parallel([lambda k=k, s=s: one(k, s) for k, s in segments.SEGMENTS.items()], parallelism)
-    parts = {k: p for k, p in zip(segments.SEGMENTS, fitted) if p is not None}
+    fitted = run_parallel([lambda k=k, s=s: one(k, s) for k, s in chosen.items()], parallelism)
+    parts = {k: p for k, p in zip(chosen, fitted) if p is not None}
     wide.unpersist()
     b = baseline_inputs(t, rated)
     left = frame.filter(~F.col("segment").isin(*parts)).select("review_id", "user_id", "business_id", "segment")
@@ -360,24 +401,17 @@ def segment_model_scores(
     return prepare.stack(*parts.values(), fallback)
 
 
-def segment_forest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segment forests (15 trees, depth 10), baseline for segment 0."""
-    t = Tables(spark, data_dir)
-    return segment_model_scores(t, t.final_requests(), **forest_settings())
-
+def segment_forest_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five segment forests (15 trees, depth 10), baseline for segment 0.
 
-def run_segment_forest_submission(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Resumable job: segment predictions under ``out_dir``, then the CSV.
-
-    Finished segments are skipped on a rerun; seeded forests on stably
-    partitioned rows make the file the same either way.
+    Each segment's predictions are saved under ``out_dir``.  A rerun with the
+    same folder skips finished segments; seeded forests on stably partitioned
+    rows make the file the same either way.
     """
     t = Tables(spark, data_dir)
-    preds = segment_model_scores(
-        t, t.final_requests(), **forest_settings(), progress_dir=os.path.join(out_dir, "segments"),
-    )
-    files.write_predictions(preds.orderBy("review_id"), os.path.join(out_dir, "submission"))
-    return preds
+    folder = out_dir or scratch_path(spark, "segment-forests")
+    scores = segment_model_scores(t, t.final_requests(), **forest_settings(), progress_dir=os.path.join(folder, "segments"))
+    return submitted(scores, folder, "segment-forests")
 
 
 def forest_settings(trees: int = 15, depth: int = 10) -> dict:
@@ -420,7 +454,7 @@ def linear_settings(reg: float = 0.0) -> dict:
 def segment_boosting(spark: SparkSession, data_dir: str, loss: str = "squared") -> DataFrame:
     """Boosted trees per segment (20 rounds, depth 7, step 0.1)."""
     t = Tables(spark, data_dir)
-    return segment_model_scores(t, t.final_requests(), **boosting_settings(loss))
+    return submitted(segment_model_scores(t, t.final_requests(), **boosting_settings(loss)), None, "segment-boosting")
 
 
 def segment_logistic(
@@ -483,7 +517,7 @@ def metadata_forest_scores(t: Tables, requests: DataFrame, rated: DataFrame, cli
 def metadata_forest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route by final profiles; forests for both/user/business, baseline for neither."""
     t = Tables(spark, data_dir)
-    return metadata_forest_scores(t, t.final_requests(), t.rated_reviews())
+    return submitted(metadata_forest_scores(t, t.final_requests(), t.rated_reviews()), None, "metadata-forests")
 
 
 def global_forest_scores(t: Tables, requests: DataFrame, rated: DataFrame, business_split: str = "final") -> DataFrame:

@@ -8,8 +8,6 @@ grid is fitted, and fit several grid points at a time.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +16,7 @@ from coldstar.functions import columns as C
 from coldstar.operators import baselines, blending, evaluation, models, prepare, segments
 from coldstar.plans.scoring import (
     als_predictions, baseline_inputs, boosting_settings, forest_settings, global_forest_scores,
-    linear_settings, logistic_settings, routed_requests, segment_model_scores,
+    linear_settings, logistic_settings, routed_requests, segment_model_scores, Side,
 )
 from coldstar.sources.tables import Tables
 
@@ -94,12 +92,15 @@ SELECT segment, count(*) AS n, sqrt(avg((stars - pred) ^ 2)) AS rmse FROM p GROU
 
 
 # -- searches -------------------------------------------------------------------------
-def _segment_vectors(t: Tables, with_folds: bool) -> dict[int, DataFrame]:
-    """Assembled (review_id, features, label, part|fold) rows per segment, cached."""
+def segment_vectors(t: Tables, with_folds: bool, side: Side | None = None) -> dict[int, DataFrame]:
+    """Assembled (review_id, features, label, part|fold) rows per segment, cached; ``side`` adds side columns."""
     wide = segments.training_frame(t)
+    if side:
+        wide = segments.with_side_features(wide, *side)
     encoder = segments.category_encoder(t)
     out = {}
     for k, seg in segments.SEGMENTS.items():
+        seg = seg.with_side_columns() if side else seg
         rows = segments.segment_training_rows(wide, seg)
         vec = models.assemble_features(rows, seg, encoder).select("review_id", models.FEATURES, "label")
         vec = evaluation.assign_folds(vec) if with_folds else evaluation.holdout_split(vec)
@@ -107,6 +108,11 @@ def _segment_vectors(t: Tables, with_folds: bool) -> dict[int, DataFrame]:
     return out
 
 
+def release(vectors: dict[int, DataFrame]) -> None:
+    for rows in vectors.values():
+        rows.unpersist()
+
+
 def _mse(model, rows: DataFrame) -> float:
     pred = model.transform(rows)
     return pred.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
@@ -115,7 +121,7 @@ def _mse(model, rows: DataFrame) -> float:
 def holdout_search(spark: SparkSession, data_dir: str, trees=HOLDOUT_TREES, depths=HOLDOUT_DEPTHS, parallelism: int = 8) -> DataFrame:
     """Validation MSE of segment forests over a trees-by-depth grid; best per segment."""
     t = Tables(spark, data_dir)
-    vecs = _segment_vectors(t, with_folds=False)
+    vecs = segment_vectors(t, with_folds=False)
     tasks, keys = [], []
     for k, vec in vecs.items():
         fit = vec.filter(F.col("part") == "fit")
@@ -165,37 +171,22 @@ def cross_validate(
     table and skipped on a rerun, so a stopped search resumes at the first
     unfinished point.
     """
-    t = Tables(spark, data_dir)
-    vecs = _segment_vectors(t, with_folds=True)
-    todo = []
-    for k in vecs:
-        for n in trees:
-            for d in depths:
-                if not evaluation.is_done(progress_dir, f"seg{k}_t{n}_d{d}"):
-                    todo.append((k, n, d))
+    vecs = segment_vectors(Tables(spark, data_dir), with_folds=True)
 
-    def run(k: int, n: int, d: int):
-        vec = vecs[k]
+    def run(k: int, n: int, d: int) -> tuple:
         fold_mse = []
         for f in range(3):
-            fit = vec.filter(F.col("fold") != f)
-            held = vec.filter(F.col("fold") == f)
+            fit = vecs[k].filter(F.col("fold") != f)
+            held = vecs[k].filter(F.col("fold") == f)
             fold_mse.append(float(_mse(models.forest(n, d, seed=42 + k).fit(fit), held)))
-        row = (k, n, d, fold_mse, sum(fold_mse) / 3.0)
-        if progress_dir:
-            spark.createDataFrame([row], CV_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-                evaluation.point_dir(progress_dir, f"seg{k}_t{n}_d{d}")
-            )
-        return row
-
-    rows = evaluation.run_parallel([lambda a=a: run(*a) for a in todo], parallelism)
-    for v in vecs.values():
-        v.unpersist()
-    fresh = spark.createDataFrame(rows, CV_SCHEMA)
-    if progress_dir:
-        saved = evaluation.saved_points(spark, progress_dir, CV_SCHEMA)
-        return saved if saved is not None else fresh
-    return fresh
+        return (k, n, d, fold_mse, sum(fold_mse) / 3.0)
+
+    points = [(k, n, d) for k in vecs for n in trees for d in depths]
+    rows = evaluation.run_parallel(
+        [lambda a=a: evaluation.saved_point(spark, progress_dir, "seg{}_t{}_d{}".format(*a), CV_SCHEMA, lambda: run(*a)) for a in points], parallelism
+    )
+    release(vecs)
+    return spark.createDataFrame(rows, CV_SCHEMA)
 
 
 def als_parameter_search(spark: SparkSession, data_dir: str, grid=ALS_GRID, parallelism: int = 3) -> DataFrame:

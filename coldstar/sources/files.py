@@ -50,6 +50,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back, which cuts its lineage.
+
+    A finished table at ``path`` stays and is read instead, so that a job goes
+    on where it stopped; new data need a new folder.
+    """
+    if not is_written(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def store_csv(df: DataFrame, path: str) -> None:
+    """As ``store``, but as CSV."""
+    if not is_written(df.sparkSession, path):
+        write_csv(df, path, mode="append")
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write lies at ``path``, on any file system that Spark knows."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_entities(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """JSON lines of one entity table, with its declared schema."""
     return spark.read.schema(schemas.TABLES[entity]).json(path)
@@ -66,8 +89,8 @@ def read_user_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_business_features(spark: SparkSession, path: str) -> DataFrame:
-    """CSV of business id, three group averages and four street flags."""
-    return read_csv(spark, path, schemas.BUSINESS_FEATURES)
+    """CSV of business id, three group averages and four street flags; exact repeats removed."""
+    return read_csv(spark, path, schemas.BUSINESS_FEATURES).distinct()
 
 
 def write_predictions(df: DataFrame, path: str) -> None:

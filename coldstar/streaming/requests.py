@@ -43,9 +43,7 @@ def static_biases(t: Tables, work_dir: str) -> tuple[DataFrame, DataFrame, DataF
 
 
 def score_batch(batch: DataFrame, mu: DataFrame, ub: DataFrame, bb: DataFrame) -> DataFrame:
-    req = batch.filter((F.col("split") == "final") & F.col("review_id").isNotNull()).select(
-        "review_id", "user_id", "business_id"
-    ).distinct()
+    req = batch.filter(F.col("split") == "final").select("review_id", "user_id", "business_id").distinct()
     raw = F.col("mu") + F.coalesce("ub", F.lit(0.0)) + F.coalesce("bb", F.lit(0.0))
     return (
         req.join(ub, "user_id", "left")
@@ -56,7 +54,10 @@ def score_batch(batch: DataFrame, mu: DataFrame, ub: DataFrame, bb: DataFrame) -
 
 
 def run_request_stream(spark: SparkSession, data_dir: str, source: str, work_dir: str, files_per_batch: int = 100) -> DataFrame:
-    """Score every request file in ``source`` as a stream; return the result."""
+    """Score every request file in ``source`` as a stream; return the result.
+
+    ``scores_without_review_id`` reads the scores of pairs requested without one.
+    """
     t = Tables(spark, data_dir)
     mu, ub, bb = static_biases(t, os.path.join(work_dir, "static"))
     stream = batches.file_stream(spark, source, schemas.REQUESTS, files_per_batch)
@@ -70,11 +71,17 @@ def run_request_stream(spark: SparkSession, data_dir: str, source: str, work_dir
 
 def final_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """One score per review id: the answer of its smallest (user, business) pair."""
-    a = batches.read_answers(spark, out_dir, ANSWER)
+    a = batches.read_answers(spark, out_dir, ANSWER).where("review_id is not null")
     best = a.groupBy("review_id").agg(F.min(F.struct("user_id", "business_id", "stars")).alias("p"))
     return best.select("review_id", F.col("p.stars").alias("stars"))
 
 
+def scores_without_review_id(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``user_id, business_id, stars`` of the pairs that were requested without a review id."""
+    answers = batches.read_answers(spark, out_dir, ANSWER).where("review_id is null")
+    return answers.select("user_id", "business_id", "stars").dropDuplicates(["user_id", "business_id"])
+
+
 def streaming_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests table of ``data_dir`` through the scorer."""
     from coldstar.session import scratch_path

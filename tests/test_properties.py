@@ -210,10 +210,10 @@ def test_cross_validation_resumes_and_averages(spark, sf_small):
 
 def test_segment_forest_rerun_skips_finished_segments(spark, sf_small):
     out = tempfile.mkdtemp(prefix="forest-")
-    first = scoring.run_segment_forest_submission(spark, sf_small, out)
+    first = scoring.segment_forest_submission(spark, sf_small, out)
     a = oracle.spark_rows(first)
     stamp = os.path.getmtime(os.path.join(out, "segments", "segment=1", "_SUCCESS"))
-    second = scoring.run_segment_forest_submission(spark, sf_small, out)
+    second = scoring.segment_forest_submission(spark, sf_small, out)
     assert os.path.getmtime(os.path.join(out, "segments", "segment=1", "_SUCCESS")) == stamp
     assert oracle.spark_rows(second) == a
     sub = files.read_predictions(spark, os.path.join(out, "submission"))
