@@ -8,12 +8,16 @@ NULL is written as an empty field and an empty string as ``""``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldstar.sources import schemas
 
+RAW_ENTITIES = ("businesses", "reviewers", "reviews", "checkins", "requests")
+
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -73,14 +77,34 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
+def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """Every entity table as received: ``<raw_dir>/<entity>/<split>`` holds the JSON lines of one split.
+
+    Reviews have no splits and lie in ``reviews/training``.  The lookup of
+    submission ids is the CSV ``recommendation_ids``.  Fields that are absent
+    or null are NULL, and a line that doesn't fit the declared types is an
+    error rather than a row of NULLs.
+    """
+    found = {"recommendation_ids": read_id_lookup(spark, f"{raw_dir}/recommendation_ids")}
+    for entity in RAW_ENTITIES:
+        schema = schemas.TABLES[entity]
+        if "split" in schema.fieldNames():
+            parts = [read_entities(spark, f"{raw_dir}/{entity}/{split}", entity).withColumn("split", F.lit(split)) for split in schemas.SPLITS]
+            found[entity] = reduce(DataFrame.unionByName, parts).select(*schema.fieldNames())
+        else:
+            found[entity] = read_entities(spark, f"{raw_dir}/{entity}/training", entity)
+    return found
+
+
 def read_entities(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """JSON lines of one entity table, with its declared schema."""
-    return spark.read.schema(schemas.TABLES[entity]).json(path)
+    return spark.read.schema(schemas.TABLES[entity]).option("mode", "FAILFAST").json(path)
 
 
 def read_id_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """CSV of user, business and submission id."""
-    return read_csv(spark, path, schemas.ID_LOOKUP)
+    """CSV of user, business and submission id, under the names of the ``recommendation_ids`` table."""
+    lookup = read_csv(spark, path, schemas.ID_LOOKUP)
+    return lookup.select(F.col("RecommendationId").alias("recommendation_id"), "user_id", "business_id")
 
 
 def read_user_features(spark: SparkSession, path: str) -> DataFrame:
@@ -141,7 +165,10 @@ def read_flat(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return read_csv(spark, path, schema)
 
 
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Name tables for ad-hoc SQL."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+def session_of_its_own(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` but none of its views, so that names can be given freely."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

@@ -121,7 +121,7 @@ ID_LOOKUP = T.StructType(
     [
         T.StructField("user_id", T.StringType()),
         T.StructField("business_id", T.StringType()),
-        T.StructField("RecommendationId", T.StringType()),
+        T.StructField("RecommendationId", T.LongType()),
     ]
 )
 
