@@ -97,4 +97,6 @@ def cold_start_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
         error = evaluation.rating_error(scored.select("review_id", "stars").join(labels, "review_id"), by=["segment"])
         error = error.select("segment", F.lit(name).alias("model"), "n", "mse", "rmse")
         judged = error if judged is None else judged.unionByName(error)
-    return judged.withColumn("best", F.col("mse") == F.min("mse").over(Window.partitionBy("segment")))
+    # Equal predictions may differ in the last digits of their sums.
+    error = F.round("mse", 12)
+    return judged.withColumn("best", error == F.min(error).over(Window.partitionBy("segment")))

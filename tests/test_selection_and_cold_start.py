@@ -100,7 +100,7 @@ def test_every_model_is_judged_on_all_segments(spark, sf_mid, monkeypatch):
     for k, by_model in by_segment.items():
         assert set(by_model) == {"mean", "baseline", "forest", "linear"} and len({r["n"] for r in by_model.values()}) == 1
         least = min(r["mse"] for r in by_model.values())
-        assert all(r["best"] == (r["mse"] == least) and r["rmse"] == pytest.approx(r["mse"] ** 0.5) for r in by_model.values())
+        assert all(r["best"] == (r["mse"] <= least + 1e-12) and r["rmse"] == pytest.approx(r["mse"] ** 0.5) for r in by_model.values())
         assert k > 3 or min(by_model["forest"]["mse"], by_model["linear"]["mse"]) < by_model["mean"]["mse"]
 
 
