@@ -185,7 +185,8 @@ def denormalize(
     ``users`` is the output of ``clean_user_profiles``, ``businesses`` the
     training rows of ``clean_business_profiles`` and ``business_flags`` the
     output of ``business_flag_lists``.  The business side is assembled at
-    business grain before it meets the reviews.
+    business grain, and both profiles meet only the ids of the reviews; texts
+    are shuffled once, by their unique review id.
     """
     r = reviews.select(
         "review_id", "user_id", "business_id",
@@ -195,7 +196,8 @@ def denormalize(
     b = businesses.drop("split", "b_full_address", "b_categories").join(
         business_flags, "business_id", "left"
     )
-    out = r.join(users, "user_id", "left").join(b, "business_id", "left")
+    profiled = r.select("review_id", "user_id", "business_id").join(users, "user_id", "left").join(b, "business_id", "left")
+    out = profiled.join(r.drop("user_id", "business_id"), "review_id")
     return out.select(
         *[c for c in FLAT_COLUMNS if c not in ("b_shared_categories", "b_sum_checkins")],
         F.coalesce("b_sum_checkins", F.lit(0).cast("bigint")).alias("b_sum_checkins"),

@@ -104,7 +104,8 @@ def density(values: DataFrame, points: int = 512) -> DataFrame:
     bandwidth = 0.9 * min(sd, IQR / 1.34) * n^(-1/5), falling back to sd,
     then |x|, then 1 when that is 0.  The grid runs from min - 3 bandwidths
     to max + 3 bandwidths.  Values are first collapsed to distinct values
-    with counts; each distinct value then contributes to every grid point.
+    with counts; each distinct value then contributes to the grid points
+    within eight bandwidths, beyond which the kernel is below 1e-13.
     """
     v = values.select(F.col("value").cast("double").alias("v")).filter(F.col("v").isNotNull())
     quart = exact_quantiles(v, [], "v", [0.25, 0.75]).agg(
@@ -136,18 +137,17 @@ def density(values: DataFrame, points: int = 512) -> DataFrame:
     )
     counts = v.groupBy("v").agg(F.count("*").alias("c"))
     # One parameter row: a bounded broadcast.
-    grid = counts.crossJoin(F.broadcast(params)).select(
-        "v", "c", "bw", "n", "x0", "dx", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
+    first = F.greatest(F.lit(0), F.ceil((F.col("v") - 8 * F.col("bw") - F.col("x0")) / F.col("dx")).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((F.col("v") + 8 * F.col("bw") - F.col("x0")) / F.col("dx")).cast("int"))
+    near = counts.crossJoin(F.broadcast(params)).select("v", "c", "bw", "x0", "dx", F.explode(F.sequence(first, last)).alias("point"))
     x = F.col("x0") + F.col("point") * F.col("dx")
     z = (x - F.col("v")) / F.col("bw")
-    contrib = F.col("c") * F.exp(-z * z / 2)
+    sums = near.groupBy("point").agg(F.sum(F.col("c") * F.exp(-z * z / 2)).alias("total"))
+    grid = params.where("n > 0").select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     norm = F.col("n") * F.col("bw") * F.lit(math.sqrt(2 * math.pi))
-    return grid.groupBy("point").agg(
-        F.first(x).alias("x"),
-        (F.sum(contrib) / F.first(norm)).alias("density"),
-        F.first("bw").alias("bandwidth"),
-    ).select(F.col("point").cast("int"), "x", "density", "bandwidth")
+    return grid.join(sums, "point", "left").select(
+        "point", x.alias("x"), (F.coalesce("total", F.lit(0.0)) / norm).alias("density"), F.col("bw").alias("bandwidth")
+    )
 
 
 def box_stats(pairs: DataFrame, group: str, value: str) -> DataFrame:

@@ -35,8 +35,9 @@ def test_splits_ignore_row_order_and_partitioning(spark, sf_mid):
 
 def test_routing_partitions_the_requests(spark, odd_dir):
     routed = scoring.route_request_segments(spark, odd_dir)
-    final_ids = Tables(spark, odd_dir).requests.filter("split = 'final' AND review_id IS NOT NULL").select("review_id").distinct()
-    assert routed.count() == final_ids.count() == routed.select("review_id").distinct().count()
+    requests = Tables(spark, odd_dir).requests.filter("split = 'final'").select("review_id", "user_id", "business_id").collect()
+    found = routed.select("review_id", "user_id", "business_id").collect()
+    assert len(found) == len(set(found)) and set(found) == set(requests)
     assert {r[0] for r in routed.select("segment").distinct().collect()} <= {0, 1, 2, 3, 4, 5}
 
 
