@@ -15,9 +15,18 @@ from pyspark.sql import functions as F
 
 from coldstar.llm.common import with_row_key, without_ids
 
-#: Positions of 12 tokens that each mask hashes (1) or ignores (0).
+#: Positions of 12 tokens that each mask hashes (1) or ignores (0), for items of a whole window or more.
 MASKS = ("110110101011", "111010011011")
+#: The same for shorter items, in which changed words leave no such long runs.
+SHORT_MASKS = ("110111",)
 SPAN = len(MASKS[0])
+#: Tokens around a hit that are compared.
+WINDOW = 24
+
+
+def masks_for(size: int) -> tuple[str, ...]:
+    """The masks by which an item of so many tokens is found; tiny items are matched whole."""
+    return MASKS if size >= WINDOW else SHORT_MASKS if size >= SPAN else ("1" * size,)
 
 
 def tokens(text: Column) -> Column:
@@ -25,22 +34,20 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def seed_rows(rows: DataFrame) -> DataFrame:
+def seed_rows(rows: DataFrame, masks: dict[str, Column]) -> DataFrame:
     """Every masked hash of the ``words`` of each row, with the position where its mask starts.
 
-    Positions unfold inside generated code; the words are not copied per row.
+    ``masks`` says for each mask which rows it is for.  Positions unfold inside
+    generated code; the words are not copied per row.
     """
-    starts = F.explode(F.sequence(F.lit(0), F.size("words") - SPAN))
+    size = F.size("words")
 
-    def masked(number: int) -> Column:
-        kept = [F.get("words", F.col("at") + k) for k, use in enumerate(MASKS[number]) if use == "1"]
-        return F.xxhash64(F.lit(number), *kept)
+    def masked(mask: str) -> Column:
+        kept = [F.get("words", F.col("at") + k) for k, use in enumerate(mask) if use == "1"]
+        return F.when(masks[mask] & (F.col("at") + len(mask) <= size), F.xxhash64(F.lit(mask), *kept))
 
-    return (
-        rows.where(F.size("words") >= SPAN)
-        .select("*", starts.alias("at"))
-        .select("*", F.explode(F.array(*(masked(n) for n in range(len(MASKS))))).alias("seed"))
-    )
+    positions = rows.where(size >= min(map(len, masks))).select("*", F.explode(F.sequence(F.lit(0), size - min(map(len, masks)))).alias("at"))
+    return positions.select("*", F.explode(F.array(*map(masked, masks))).alias("seed")).where("seed is not null")
 
 
 def find_leaks(
@@ -48,30 +55,32 @@ def find_leaks(
     benchmark: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    window: int = 24,
     similarity: float = 0.8,
     items_at_once: int = 20_000,
 ) -> DataFrame:
     """One row per document and benchmark item found in it: both ids and the aligned tokens that match.
 
-    A hit counts when at least ``similarity`` of a window of ``window`` tokens
+    A hit counts when at least ``similarity`` of a window of ``WINDOW`` tokens
     around it (the whole item, if that is shorter) is the same in both.  Items
-    of fewer than 12 tokens are too short to tell a leak from chance and are
-    never found.  Null and empty texts hold nothing; repeated rows of either
-    table give one row.  The benchmark is joined in blocks of ``items_at_once``
+    of fewer than 12 tokens have to stand in a document word for word.  Null
+    and empty texts hold nothing; repeated rows of either table give one row.  The benchmark is joined in blocks of ``items_at_once``
     items, which keeps what every executor holds bounded for any benchmark.
     """
-    items = benchmark.select("item_id", tokens(F.col("text")).alias("item_words")).where(F.size("item_words") >= SPAN).distinct()
+    items = benchmark.select("item_id", tokens(F.col("text")).alias("item_words")).where(F.size("item_words") > 0).distinct()
     blocks = max(1, -(-items.count() // items_at_once))
     spread = items.withColumn("block", F.pmod(F.xxhash64("item_id", "item_words"), F.lit(blocks)))
-    seeds = seed_rows(docs.select(F.col(id_col).alias("doc_id"), tokens(F.col(text_col)).alias("words")))
+    sizes = [r[0] for r in items.select(F.least(F.size("item_words"), F.lit(WINDOW))).distinct().collect()]
+    size = F.least(F.size("words"), F.lit(WINDOW))
+    masks = {mask: size.isin([n for n in sizes if mask in masks_for(n)]) for n in sorted(sizes) for mask in masks_for(n)} or {MASKS[0]: F.lit(False)}
+    words = docs.select(F.col(id_col).alias("doc_id"), tokens(F.col(text_col)).alias("words"))
+    seeds = seed_rows(words, dict.fromkeys(masks, F.lit(True)))
 
     def hits(block: int) -> DataFrame:
         own = spread.where(F.col("block") == block).withColumn("item_key", F.xxhash64("item_id", "item_words")).drop("block")
-        own_seeds = seed_rows(own.withColumnRenamed("item_words", "words")).select("seed", "item_key", F.col("at").alias("item_at"))
+        own_seeds = seed_rows(own.withColumnRenamed("item_words", "words"), masks).select("seed", "item_key", F.col("at").alias("item_at"))
         found = seeds.join(F.broadcast(own_seeds), "seed").join(F.broadcast(own), "item_key")
-        length = F.least(F.lit(window), F.size("item_words"))
-        first = F.greatest(F.lit(0), F.least(F.col("item_at") - (window - SPAN) // 2, F.size("item_words") - length))
+        length = F.least(F.lit(WINDOW), F.size("item_words"))
+        first = F.greatest(F.lit(0), F.least(F.col("item_at") - (WINDOW - SPAN) // 2, F.size("item_words") - length))
         same = F.filter(
             F.sequence(first, first + length - 1),
             lambda k: F.get("item_words", k) == F.get("words", k + F.col("at") - F.col("item_at")),
