@@ -4,8 +4,8 @@ Each model is fitted on the 70% fit part of the training reviews and scored
 on the validation part, routed like final requests.  The bars: forests and
 boosted trees within 1.02 times the bias baseline's RMSE, linear regression
 no worse than the global mean, logistic whole-star predictions with a lower
-MSE than the global mean, factorisation below the global mean on the rows it
-scores.
+MSE than the global mean, factorisation at most 0.97 times the global mean's on
+the rows it scores.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def test_logistic_whole_stars_beat_the_mean(spark, sf_large):
 def test_factorisation_beats_the_mean_on_the_rows_it_scores(spark, sf_large):
     r = validation.als_holdout(Tables(spark, sf_large)).first()
     assert r["n"] > 0
-    assert r["als_rmse"] < r["mean_rmse"], r
+    assert r["als_rmse"] <= 0.97 * r["mean_rmse"], r
 
 
 def test_metadata_forest_beats_the_mean(spark, sf_large):
