@@ -3,7 +3,8 @@
 Pass one puts a digest of every text into a filter that remembers which of its
 bits were set once and which again.  Pass two asks the filter: a digest with a
 bit that was set only once has no copy and passes straight through; only the
-rest are shuffled and compared by their full digests.
+rest are shuffled and compared by their full digests.  Rows of a very frequent
+text aren't gathered: the few groups of that size are sent to them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from coldstar.llm.bit_filter import key_filter, may_pass, one_of_each
-from coldstar.llm.common import in_small_batches, stored, with_row_key
+from coldstar.llm.common import in_small_batches, stored, with_group_values, with_row_key
 
 @F.arrow_udf(BinaryType())
 def text_digest(texts: pa.Array) -> pa.Array:
@@ -38,8 +39,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     marked = digests.withColumn("repeats", may_pass(key_filter(digests.select(key), least=2), key))
     single = marked.where(~F.col("repeats")).select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     suspects = marked.where("repeats")
-    groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return single.unionByName(suspects.select("doc_id", "digest").join(groups, "digest")).select(
+    groups = stored(suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "copy-groups")
+    grouped = with_group_values(suspects.select("doc_id", "digest"), groups, ["digest"], "group_size")
+    return single.unionByName(grouped).select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
