@@ -57,6 +57,22 @@ def with_group_values(rows: DataFrame, groups: DataFrame, keys: list[str], size:
     return rows.join(large, keys).unionByName(rows.join(large.select(keys), keys, "left_anti").join(small, keys))
 
 
+def with_large_groups_split(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, spread: Column) -> DataFrame:
+    """The join of ``with_group_values``, for ``rows`` that are dear to compute and so read only once.
+
+    The fewer than a thousand groups of over a thousandth of the rows are cut
+    into parts of that size by the number ``spread``; each part gets the
+    group's row.
+    """
+    total = groups.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    parts = F.ceil(F.col(size) * 1000 / F.lit(max(total, 1))).cast("int")
+    large = F.broadcast(groups.where(F.col(size) * 1000 > total).select(*keys, parts.alias("parts")))
+    part = F.pmod(spread, F.coalesce("parts", F.lit(1))).cast("int")
+    dealt = rows.join(large, keys, "left").withColumn("part", part).drop("parts")
+    copied = groups.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*keys, "part"]).drop("part")
+
+
 def in_small_batches(docs: DataFrame, most_rows: int = 1_000) -> DataFrame:
     """``docs``, after telling its session to hand rows to Python at most ``most_rows`` at a time.
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from coldstar.llm.bit_filter import scrambled, split_by_ids
-from coldstar.llm.common import in_small_batches, stored, text_slices
+from coldstar.llm.common import in_small_batches, stored, text_slices, with_group_values, with_large_groups_split
 
 #: Marks behind which a sentence or clause ends, besides the end of a line.
 MARKS = ".!?;,\u3002\u3001\uff01\uff0c\uff0e\uff1b\uff1f\uff61\u0964\u0965\u06d4\u061f\u061b\u060c\u0589\u1362"
@@ -192,18 +192,18 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     count as the same place and keep it.
     """
     # Rows that share an id, or have none, are told apart by a hash of their texts.
-    texts = in_small_batches(docs).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("body"), F.hash(text_col).alias("version"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("body"), F.xxhash64(text_col).alias("version"))
     id_type = texts.schema["doc_id"].dataType
-    kind = f"a long, b int, doc_id {id_type.simpleString()}, version int, at int, size int"
+    kind = f"a long, b int, doc_id {id_type.simpleString()}, version long, at int, size int"
     runs = texts.mapInArrow(passage_runs(to_arrow_type(id_type)), kind)
-    often = runs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
-    repeated = stored(runs.join(often, ["a", "b"]), "repeated-runs")
+    often = stored(runs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "frequent-runs")
+    repeated = stored(with_large_groups_split(runs, often, ["a", "b"], "times", F.xxhash64("doc_id", "at")), "repeated-runs")
     place = F.struct("doc_id", "version", "at")
-    firsts = repeated.groupBy("a", "b").agg(F.min(place).alias("first"))
+    firsts = repeated.groupBy("a", "b", "times").agg(F.min(place).alias("first"))
     same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col("version").eqNullSafe(F.col("first.version"))
     # Where a run overlaps its own first occurrence, only what lies behind that goes.
     start = F.when(same_text, F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
-    later = repeated.join(firsts, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
+    later = with_group_values(repeated, firsts, ["a", "b", "times"], "times").where(~place.eqNullSafe(F.col("first")))
     spans = later.select("doc_id", "version", F.struct(start.alias("start"), (F.col("at") + F.col("size")).alias("stop")).alias("span"))
     marks = stored(spans.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans")), "repeated-passages").toDF("marked_id", "marked_version", "spans")
     maybe, surely = split_by_ids(texts, marks.select("marked_id"), "doc_id")
