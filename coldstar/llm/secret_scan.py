@@ -3,7 +3,8 @@
 Texts are addressed by their SHA-256.  A ledger records what each version of
 the rules found in each content; a scan reads only contents that the ledger
 lacks for the current rules, appends to it, and joins the findings back to
-every path that holds the content.
+every path that holds the content.  Only texts that may have a copy are moved
+between tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from coldstar.llm.common import read_table, stored
+from coldstar.llm.bit_filter import key_filter, may_pass
+from coldstar.llm.common import in_small_batches, read_table, stored, with_group_values
 from coldstar.session import scratch_path
 
 #: Kind, pattern, group whose length counts, its least length, and a quick test that every match passes.
@@ -80,20 +82,25 @@ def scan_versions(
     and a content repeated under many ids is scanned once.  A version without
     an id is found by its content like any other.
     """
-    blob = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
-    addresses = stored(versions.select(F.col(id_col).alias("doc_id"), blob.alias("blob")), "addresses")
+    texts = in_small_batches(versions).select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
+    texts = texts.withColumn("blob", F.sha2(F.col("body").cast("binary"), 256))
+    addresses = stored(texts.select("doc_id", "blob"), "addresses")
+    blobs = stored(addresses.groupBy("blob").agg(F.count(F.lit(1)).alias("places")), "contents")
     known = open_ledger(spark, ledger_path).where(F.col("rules_version") == RULES_VERSION).select("blob")
-    unseen = addresses.groupBy("blob").agg(F.min("doc_id").alias("at")).join(known, "blob", "left_anti")
-    texts = versions.select(F.col(id_col).alias("at"), F.col(text_col).alias("body"))
+    key = F.xxhash64("blob")
+    unseen = key_filter(blobs.join(known, "blob", "left_anti").select(key))
+    elsewhere = key_filter(addresses.select("blob").unionAll(known).select(key), least=2)
+    fresh = texts.where(may_pass(unseen, key)).select("blob", "body", may_pass(elsewhere, key).alias("repeats"))
+    # A content that stands nowhere else is scanned where it lies; of the others, one copy each is.
+    copies = fresh.where("repeats").groupBy("blob").agg(F.first("body").alias("body")).join(known, "blob", "left_anti")
     (
-        texts.join(unseen, texts["at"].eqNullSafe(unseen["at"]))
-        .where(F.sha2(F.coalesce("body", F.lit("")).cast("binary"), 256) == F.col("blob"))
+        fresh.where(~F.col("repeats")).select("blob", "body").unionByName(copies)
         .select("blob", F.lit(RULES_VERSION).alias("rules_version"), scan_texts("body").alias("findings"))
         .write.mode("append").parquet(ledger_path)
     )
     found = open_ledger(spark, ledger_path).where(F.col("rules_version") == RULES_VERSION)
-    once = found.dropDuplicates(["blob"]).select("blob", "findings")
-    return addresses.join(once, "blob").select("doc_id", "blob", "findings")
+    once = stored(blobs.join(found.dropDuplicates(["blob"]).select("blob", "findings"), "blob"), "content-findings")
+    return with_group_values(addresses, once, ["blob"], "places").select("doc_id", "blob", "findings")
 
 
 def joined_spans(findings: Column) -> Column:
