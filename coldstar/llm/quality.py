@@ -29,7 +29,7 @@ BYTE_CLASS = np.array([
 ], np.uint8)
 GRAM = 4
 #: From this chance of being junk on, a document goes.
-REJECT_FROM = 0.8
+REJECT_FROM = 0.7
 FEATURES = 1 << 9
 SILENT, JUNK = 0, 1
 #: What each rule measures, and from which value on it calls a text junk.
@@ -43,7 +43,11 @@ LABELLERS = (
 )
 
 #: Rates of silence and of junk votes that a rule is expected to show, for prose and for junk.
-EXPECTED_VOTES = np.array([[0.997, 0.003], [0.8, 0.2]])
+EXPECTED_VOTES = np.array([[0.999, 0.001], [0.8, 0.2]])
+#: Imagined documents of each class with those rates, from which the estimates start.
+IMAGINED = 100
+#: Share of prose that a rule calls junk at most.
+FALSE_VOTES = 0.001
 
 
 def document_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,24 +130,26 @@ def slice_votes(texts: pa.Array) -> np.ndarray:
     return np.where(words[:, None] >= 8, np.stack(votes, axis=1), SILENT).astype(np.int32)
 
 
-def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """The chance that each pattern of votes means junk, by expectation-maximisation.
+def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """The chance that each pattern of votes means junk, and the share of junk that each rule finds.
 
-    Every rule has its own rate of junk votes for prose and for junk.  The
-    start trusts any vote that is cast, and as many imagined documents as real
-    ones hold the rates near ``EXPECTED_VOTES``; else rules for different
-    kinds of junk, which never agree, would pass for noise.
+    Expectation-maximisation estimates how often every rule votes on prose and
+    on junk.  The start trusts any vote that is cast.  Rules are made to leave
+    prose alone, so at most ``FALSE_VOTES`` of it is taken to draw a vote; else
+    a rule for a kind of junk that no other rule finds would pass for noise.
     """
     junk = np.where((patterns == JUNK).any(axis=1), 0.9, 0.05)
     votes = np.eye(2)[patterns]
     for _ in range(rounds):
         weights = np.stack([counts * (1 - junk), counts * junk])
-        rates = np.einsum("cp,plv->clv", weights, votes) + counts.sum() * EXPECTED_VOTES[:, None, :]
+        rates = np.einsum("cp,plv->clv", weights, votes) + IMAGINED * EXPECTED_VOTES[:, None, :]
         rates /= rates.sum(axis=2, keepdims=True)
+        rates[0, :, JUNK] = np.minimum(rates[0, :, JUNK], FALSE_VOTES)
+        rates[0, :, SILENT] = 1 - rates[0, :, JUNK]
         prior = (weights.sum(axis=1) + 1) / (counts.sum() + 2)
         likely = np.einsum("plv,clv->cp", votes, np.log(rates)) + np.log(prior)[:, None]
         junk = 1 / (1 + np.exp(np.clip(likely[0] - likely[1], -500, 500)))
-    return junk
+    return junk, rates[1, :, JUNK]
 
 
 def train_quality_model(docs: DataFrame, text_col: str = "text", max_sample: int = 5_000) -> tuple[np.ndarray, float]:
@@ -159,7 +165,7 @@ def train_quality_model(docs: DataFrame, text_col: str = "text", max_sample: int
     if not voted:
         return np.zeros(FEATURES), -1.0
     patterns, counts = np.array([row["votes"] for row in voted]), np.array([row["count"] for row in voted], float)
-    junk = fit_labellers(patterns, counts)
+    junk, _ = fit_labellers(patterns, counts)
     if (junk > 0.5).all() or (junk < 0.5).all():
         return np.zeros(FEATURES), -1.0
     posterior = docs.sparkSession.createDataFrame(
