@@ -26,10 +26,10 @@ MARKER = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: A run of spaces with the word behind it; every encoded text starts with a space.
 WORD = re.compile(rb" +[^ ]*")
-#: Words that a Python worker remembers at most.
-REMEMBERED = 200_000
-#: Words that are split side by side, which bounds the memory for their possible pieces.
-AT_ONCE = 10_000
+#: Words that a Python worker remembers at most, and the longest of them in bytes.
+REMEMBERED, LONGEST = 200_000, 64
+#: Bytes of words that are split side by side, which bounds the memory for their possible pieces.
+AT_ONCE = 1 << 17
 
 
 @dataclass
@@ -167,20 +167,54 @@ def split_words(trie: PieceTrie, words: list[bytes]) -> list[bytes]:
     return [packed[a:b] for a, b in zip([0, *stops], stops)]
 
 
+def independent_parts(trie: PieceTrie, word: bytes, most: int = AT_ONCE) -> list[bytes]:
+    """``word`` in parts of ``most`` bytes or less whose best splits make up that of the word.
+
+    Cuts lie where no piece reaches across, so every split passes through
+    them.  Where there is no such place, a part is as long as it has to be.
+    """
+    parts, low, size, reach = [], 0, most, max(map(len, trie.surface))
+    while len(word) - low > size:
+        text = np.frombuffer(word[low : low + size], np.uint8)
+        start, length, *_ = piece_edges(trie, text, np.arange(len(text), 0, -1))
+        steps = np.bincount(start + 1, minlength=size + 1) - np.bincount(start + length, minlength=size + 1)
+        free = np.flatnonzero(np.cumsum(steps)[1 : max(1, size - reach)] == 0) + 1
+        if len(free):
+            parts.append(word[low : low + free[-1]])
+            low, size = low + int(free[-1]), most
+        else:
+            size *= 2
+    return [*parts, word[low:]]
+
+
 class Encoder:
-    """Encodes texts on one Python worker and remembers the words it has split."""
+    """Encodes texts on one Python worker and remembers the shorter words it has split."""
 
     def __init__(self, trie: PieceTrie):
         self.trie, self.known = trie, {}
 
+    def split(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of every word, found for about ``AT_ONCE`` bytes at a time."""
+        parts = [(k, part) for k, word in enumerate(words) for part in (independent_parts(self.trie, word) if len(word) > AT_ONCE else (word,))]
+        batch = np.cumsum([len(part) for _, part in parts]) // AT_ONCE
+        bounds = np.flatnonzero(np.r_[True, batch[1:] != batch[:-1], True]).tolist() if parts else []
+        found: list[list[bytes]] = [[] for _ in words]
+        for low, high in zip(bounds, bounds[1:]):
+            for (k, _), ids in zip(parts[low:high], split_words(self.trie, [part for _, part in parts[low:high]])):
+                found[k].append(ids)
+        return [b"".join(ids) for ids in found]
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         words = [WORD.findall(b" " + text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list({word for row in words for word in row if word not in self.known})
-        for low in range(0, len(new), AT_ONCE):
-            self.known.update(zip(new[low : low + AT_ONCE], split_words(self.trie, new[low : low + AT_ONCE])))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), "<i4") for row in words]
+        self.known.update(zip(new, self.split(new)))
+        coded = [np.frombuffer(b"".join(map(self.known.__getitem__, row)), "<i4") for row in words]
+        for word in new:
+            if len(word) > LONGEST:
+                del self.known[word]
+        return coded
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.trie.surface.__getitem__, ids.tolist()))[1:]
@@ -201,7 +235,8 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     """One row per document: id, piece ids, their number, and whether they decode to the very text.
 
     A null text counts as empty; an empty text has the one piece of its
-    leading space.  Repeated rows each get their row.
+    leading space.  Repeated rows each get their row.  Very long texts are
+    split in parts, without spaces too, with the same result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
     vocabulary = uuid.uuid4().hex
