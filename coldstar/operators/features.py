@@ -180,19 +180,24 @@ def name_group_flags(users: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 # -- coordinates -------------------------------------------------------------------
+#: Degrees by which a cluster centre may move and count as settled, far less than a millimetre.
+SETTLED = 1e-10
+
+
 def geo_cluster_means(train_b: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 3_000) -> DataFrame:
     """K-means clusters of business coordinates and the mean stars of each.
 
-    Lloyd iterations run until no centre moves, so every business sits in the
-    cluster whose centre (the mean of its members) is nearest; centres that
-    still move after ``max_iter`` turns are an error.  Rows are dealt out by id
+    Lloyd iterations run until no centre moves by more than the rounding of its
+    sums (``SETTLED`` degrees), so every business sits in the cluster whose
+    centre (the mean of its members) is nearest; centres that still move after
+    ``max_iter`` turns are an error.  Rows are dealt out by id
     to as many partitions as their number asks for, since the seeded start
     depends on both: equal rows give equal clusters under any settings.
     """
     pts = train_b.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="__xy").transform(pts)
     vec = vec.repartition(1 + vec.count() // 100_000, "business_id").sortWithinPartitions("business_id")
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__xy", predictionCol="cluster").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=SETTLED, featuresCol="__xy", predictionCol="cluster").fit(vec)
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"cluster centres still move after {max_iter} iterations")
     labelled = model.transform(vec).select("business_id", F.col("cluster").cast("int"), "stars")

@@ -128,11 +128,9 @@ def shared_categories(train_b: DataFrame, test_b: DataFrame) -> DataFrame:
     """Non-NULL categories present in both splits, compared exactly."""
 
     def cats(df: DataFrame) -> DataFrame:
-        return df.select(F.explode("categories").alias("category")).filter(
-            F.col("category").isNotNull()
-        )
+        return df.select(F.explode("categories").alias("category"))
 
-    return cats(train_b).intersect(cats(test_b))
+    return shared_keys(cats(train_b), cats(test_b), "category")
 
 
 def shared_category_flags(train_b: DataFrame, test_b: DataFrame) -> DataFrame:
