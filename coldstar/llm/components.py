@@ -14,8 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Large-star and small-star steps in turn: each node points its larger
     neighbours, then itself and its smaller ones, to the smallest it knows.
     The table never grows beyond the links and settles after a number of turns
-    that is logarithmic in practice.  Joins with the per-node minimum keep a
-    node with very many neighbours from being gathered in one place.
+    that is logarithmic in practice.  The links of a node with very many
+    neighbours meet in one partition of a join, two numbers each, which
+    adaptive execution splits once it is large.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct(), "links")
     mark = None

@@ -9,7 +9,8 @@ Work inside a list or a family of similar texts goes by sweeps: one document
 is compared with all others at once, and documents that turn out to be linked
 need no comparison among themselves.  Only the links that hold a group
 together are ever written.  Lists and families too long for one task are dealt
-out as pairs of blocks.
+out in blocks that share a few members; only what these don't connect is
+compared across blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from coldstar.llm.bit_filter import one_of_each, scrambled, split_by_ids
-from coldstar.llm.common import in_small_batches, stored, text_slices, with_row_key
+from coldstar.llm.common import in_small_batches, stored, text_slices, with_group_values, with_row_key
 from coldstar.llm.components import connected_components
 
 #: Numbers kept per document.
@@ -35,6 +36,8 @@ LEAST_SHARED = 13
 WHOLE = int(SKETCH * 0.8)
 #: Documents in half a task's block.
 BLOCK = 512
+#: Members of a long list or large family that all of its blocks get.
+SHARED = 16
 #: Pairs of sketches compared side by side, which take about 2 KB each meanwhile.
 PAIRS_AT_ONCE = 10_000
 NONE = np.iinfo(np.int64).max
@@ -145,7 +148,7 @@ def alike_sketches(one: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def links_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between documents of one list whose sketches are alike; rows are (value, i, j, doc_id, sketch)."""
+    """Links between documents of one list whose sketches are alike; rows are (key, i, j, doc_id, sketch)."""
     for table in whole_groups(batches, 3, 20_000):
         starts = group_starts(table, 3)
         sizes = np.diff(np.r_[starts, table.num_rows])
@@ -170,7 +173,7 @@ def links_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def links_in_families(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Exact links inside families; rows are (family, i, j, doc_id, shingles)."""
+    """Exact links inside families; rows are (key, i, j, doc_id, shingles)."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         percent = round(similarity * 100)
@@ -200,14 +203,49 @@ def links_in_families(similarity: float) -> Callable[[Iterator[pa.RecordBatch]],
     return links
 
 
-def dealt_in_blocks(rows: DataFrame, key: str, count: str) -> DataFrame:
-    """``rows`` with block numbers i and j, so that any two rows of a key meet and no task gets over two blocks of it."""
-    blocks = F.ceil(F.col(count) / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    dealt = rows.withColumn("own", own).withColumn("other", other)
-    dealt = dealt.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("own", "other", count)
-    return dealt.repartition(key, "i", "j").sortWithinPartitions(key, "i", "j")
+def connecting_links(
+    places: DataFrame, completed: Callable[[DataFrame], DataFrame], find: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    """Links (a, b) that connect all that ``find`` links within a key of ``places`` (key, doc_id, members).
+
+    A key with more members than a block holds is cut into blocks that share a
+    few of its members, through which the blocks' groups join.  Only members
+    that are still outside their key's largest group then meet all others; so
+    a key whose texts are copies of each other is sent about once, whatever
+    its size.  ``completed`` adds the column to compare, after all others.
+    """
+    place, blocks = F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK).cast("int")
+
+    def links(dealt: DataFrame) -> DataFrame:
+        rows = completed(dealt.select("key", "doc_id", "meets"))
+        content = rows.columns[-1]
+        rows = rows.select("key", F.explode("meets").alias("at"), "doc_id", content).select("key", "at.*", "doc_id", content)
+        return stored(rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(find, "a long, b long"), "links")
+
+    def pairs_of(own: Column, others: Column) -> Column:
+        return F.transform(others, lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+
+    places = stored(places.select("key", "doc_id", "members"), "places")
+    large = places.where(F.col("members") > BLOCK)
+    shared = large.groupBy("key", F.pmod(place, F.lit(SHARED)).alias("slot")).agg(F.min("doc_id").alias("doc_id"))
+    own = F.when(F.col("slot").isNull(), F.array(F.pmod(place, blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
+    meets = F.transform(own, lambda block: F.struct(block.alias("i"), block.alias("j")))
+    first = links(places.join(shared, ["key", "doc_id"], "left").withColumn("meets", meets))
+    if large.isEmpty():
+        return first
+
+    groups = connected_components(first).toDF("doc_id", "label")
+    labelled = large.join(groups, "doc_id", "left").select("key", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+    sizes = labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("members")).where("members > main.n")
+    open_keys = stored(largest.select("key", "members", F.col("main.label").alias("main"), F.col("main.n").alias("inside")), "open-keys")
+    rows = with_group_values(labelled, open_keys, ["key"], "members")
+    inner = F.ceil(F.col("inside") / BLOCK).cast("int")
+    outer = F.ceil((F.col("members") - F.col("inside")) / BLOCK).cast("int")
+    is_inside = F.col("label") == F.col("main")
+    own = F.when(is_inside, F.pmod(place, inner)).otherwise(inner + F.pmod(place, outer)).cast("int")
+    others = F.sequence(F.when(is_inside, inner).otherwise(0), inner + outer - 1)
+    return first.unionByName(links(rows.withColumn("meets", pairs_of(own, others))))
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
@@ -217,19 +255,15 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     takes to meet every partner; so a passage that very many texts share
     brings together only those that consist of little else.
     """
-    values = sets.select("doc_id", F.explode("sketch").alias("value"))
+    values = sets.select("doc_id", "n", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     size = F.least(F.col("n"), F.lit(SKETCH))
     prefix = F.when(F.col("n") <= WHOLE, F.col("n") - F.ceil(F.col("n") * 0.8) + 1).otherwise(size - LEAST_SHARED + 1)
-    ranked = values.join(common, "value").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("found"))
+    ranked = values.join(common, "value").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("found"))
     entered = F.slice("found", F.lit(1), F.greatest(F.lit(0), (prefix - size).cast("int") + F.size("found")))
-    lists = (
-        ranked.join(sets, "doc_id")
-        .select("doc_id", F.explode(entered).alias("list"), packed_sketch("sketch").alias("sketch"))
-        .select(F.col("list.value").alias("value"), "doc_id", "sketch", F.col("list.members").alias("members"))
-    )
-    dealt = dealt_in_blocks(lists, "value", "members").select("value", "i", "j", "doc_id", "sketch")
-    return dealt.mapInArrow(links_in_lists, "a long, b long")
+    lists = ranked.select("doc_id", F.explode(entered).alias("list")).select(F.col("list.value").alias("key"), "doc_id", "list.members")
+    sketches = sets.select("doc_id", packed_sketch("sketch").alias("sketch"))
+    return connecting_links(lists, lambda rows: rows.join(sketches, "doc_id"), links_in_lists)
 
 
 @F.arrow_udf(BinaryType())
@@ -254,19 +288,19 @@ def near_copies(
     sketched = stored(texts.select("doc_id", sketch_column(F.col("body"), shingle_words).alias("s")).select("doc_id", "s.*"), "sketches")
     classes = sketched.where("n > 0").groupBy("a", "b", "n").agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "sketch"))).alias("one"))
     sets = classes.select("one.doc_id", "n", "one.sketch").where("doc_id is not null")
-    families = connected_components(candidate_links(sets)).toDF("doc_id", "family")
-    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
-    similar, _ = split_by_ids(texts, families.select("doc_id"), "doc_id")
-    members = similar.join(families.join(sizes, "family"), "doc_id")
+    families = connected_components(candidate_links(sets)).toDF("doc_id", "key")
+    sizes = families.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
 
     @F.arrow_udf(BinaryType())
     def packed_shingles(column: pa.Array) -> pa.Array:
         found = (shingles for part in text_slices(column) for shingles in shingle_sets(part, shingle_words))
         return pa.array([shingles.tobytes() for shingles in found], pa.binary())
 
-    full = members.select("family", "doc_id", packed_shingles("body").alias("shingles"), "members")
-    dealt = dealt_in_blocks(full, "family", "members").select("family", "i", "j", "doc_id", "shingles")
-    links = dealt.mapInArrow(links_in_families(similarity), "a long, b long")
+    def with_shingles(rows: DataFrame) -> DataFrame:
+        similar, _ = split_by_ids(texts, rows.select("doc_id"), "doc_id")
+        return similar.join(rows, "doc_id").select("key", "doc_id", "meets", packed_shingles("body").alias("shingles"))
+
+    links = connecting_links(with_group_values(families, sizes, ["key"], "members"), with_shingles, links_in_families(similarity))
     groups = connected_components(links).toDF("first_id", "component")
     component = classes.select("a", "b", "n", F.col("one.doc_id").alias("first_id")).join(groups, "first_id", "left")
     component = component.select("a", "b", "n", F.coalesce("component", "first_id").alias("component"))
