@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from coldstar.operators import models
+from coldstar.operators import evaluation, models
 from coldstar.plans import cold_start, scoring, selection, validation
 from coldstar.session import scratch_path
 from coldstar.sources import files
@@ -131,3 +133,17 @@ def test_ties_between_whole_stars_go_down(spark):
 
     rows = spark.createDataFrame([(Vectors.dense([0.5, 0.5, 0, 0, 0]),), (Vectors.dense([0, 0, 0, 0.5, 0.5]),), (Vectors.dense([0, 0.4, 0.6, 0, 0]),)], ["probability"])
     assert [r[0] for r in rows.select(models.least_squared_error_class()).collect()] == [0.0, 3.0, 2.0]
+
+
+def test_one_deep_forest_gives_the_errors_of_shallower_ones(spark):
+    draw = random.Random(3)
+    points = [[draw.random() for _ in range(4)] for _ in range(600)]
+    rows = spark.createDataFrame([(Vectors.dense(p), round(3 * p[0] + p[1] * p[2] + draw.random(), 3)) for p in points], ["features", "label"]).coalesce(1)
+    fit, held = rows.where("label < 1 or label > 1.3"), rows.where("label > 0.8")
+    depths = (5, 1, 3)
+    expected = []
+    for depth in depths:
+        scored = models.forest(6, depth, seed=7).fit(fit).transform(held)
+        expected.append(scored.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0])
+    assert evaluation.errors_by_depth(models.forest(6, seed=7), fit, held, depths) == pytest.approx(expected, rel=1e-12)
+    assert evaluation.errors_by_depth(models.forest(6, seed=7), fit, held.limit(0), depths) == [None] * 3
