@@ -8,24 +8,42 @@ aggregation folds each review back to one row before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldstar.functions import columns as C
 
 
-def review_token_rows(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Every kept token occurrence of every review: (review_id, token)."""
-    stops = stop_words.select(F.col("word").alias("token"))
-    occ = reviews.select("review_id", F.explode(C.letter_tokens("text")).alias("token"))
-    return occ.join(F.broadcast(stops), "token", "left_anti")
+def word_counts(words: F.Column) -> F.Column:
+    """``token, occurrences`` of every distinct word of an array."""
+
+    def runs(ordered: F.Column) -> F.Column:
+        places = F.when(F.size(ordered) > 0, F.sequence(F.lit(0), F.size(ordered) - 1))
+        starts = F.filter(places, lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1)))
+        return bound(starts, lambda at: F.transform(at, lambda start, k: F.struct(
+            F.get(ordered, start).alias("token"),
+            (F.coalesce(F.get(at, k + 1), F.size(ordered)) - start).cast("bigint").alias("occurrences"),
+        )))
+
+    return bound(F.array_sort(words), runs)
+
+
+def bound(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
 
 
 def review_tokens(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Occurrences of each kept token per review."""
-    return review_token_rows(reviews, stop_words).groupBy("review_id", "token").agg(
-        F.count("*").alias("occurrences")
-    )
+    """Occurrences of each kept token per review; ``reviews`` has one row per review.
+
+    Words are counted inside their row, so that no occurrence is ever sorted or
+    spilled with those of other reviews.
+    """
+    stops = stop_words.select(F.col("word").alias("token"))
+    counted = reviews.select("review_id", F.inline(word_counts(C.letter_tokens("text"))))
+    return counted.join(F.broadcast(stops), "token", "left_anti").select("review_id", "token", "occurrences")
 
 
 def review_sentiment(reviews: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:

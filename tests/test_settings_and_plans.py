@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from coldstar.functions.stats import exact_quantiles
+from coldstar.operators import text
 from coldstar.operators.features import geo_cluster_means
 from coldstar.plans import scoring
 
@@ -50,3 +51,12 @@ def test_every_request_is_scored_once_and_segment_0_by_the_baseline(spark, sf_sm
     base = {r["review_id"]: r["stars"] for r in scoring.bias_baseline_submission(spark, sf_small).collect()}
     assert set(got) == want and len(got) == len(base)
     assert all(abs(stars - base[review]) < 1e-9 for (review, segment), stars in got.items() if segment == 0)
+
+
+def test_words_are_counted_inside_their_review(spark):
+    reviews = spark.createDataFrame([("r1", "b-side: Bee bee the tea, bee TEA"), ("r2", "bee"), ("r3", ""), ("r4", None), (None, "tea")], "review_id string, text string")
+    counts = text.review_tokens(reviews, spark.createDataFrame([("the",)], "word string"))
+    assert sorted(map(tuple, counts.where("review_id is not null").collect())) == [("r1", "bee", 3), ("r1", "side", 1), ("r1", "tea", 2), ("r2", "bee", 1)]
+    assert [tuple(r) for r in counts.where("review_id is null").collect()] == [(None, "tea", 1)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "hashpartitioning" not in plan
