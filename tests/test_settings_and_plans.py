@@ -7,7 +7,8 @@ import pytest
 from coldstar.functions.stats import exact_quantiles
 from coldstar.operators import text
 from coldstar.operators.features import geo_cluster_means
-from coldstar.plans import scoring
+from coldstar.plans import scoring, validation
+from coldstar.sources.tables import Tables
 
 
 @pytest.fixture
@@ -60,3 +61,10 @@ def test_words_are_counted_inside_their_review(spark):
     assert [tuple(r) for r in counts.where("review_id is null").collect()] == [(None, "tea", 1)]
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan and "hashpartitioning" not in plan
+
+
+def test_segments_share_the_joined_profiles(spark, sf_small):
+    vectors = validation.segment_vectors(Tables(spark, sf_small), with_folds=True)
+    for rows in vectors.values():
+        assert rows._jdf.queryExecution().executedPlan().toString().count("InMemoryTableScan") > 1
+    validation.release(vectors)
