@@ -65,6 +65,18 @@ def test_logistic_search_marks_one_best_setting(spark, sf_small):
     assert all(r["mean_mse"] == pytest.approx(sum(r["fold_mse"]) / 3) for r in found)
 
 
+def test_logistic_fits_that_ended_serve_all_higher_limits(spark, sf_small, monkeypatch):
+    fitted, logistic = [], models.logistic
+    monkeypatch.setattr(models, "logistic", lambda *a, **settings: fitted.append(settings["iters"]) or logistic(*a, **settings))
+    found = selection.logistic_search(spark, sf_small, penalties=("l2",), iterations=(5, 200, 400)).collect()
+    assert len(found) == 5 * 3 and sorted(fitted) == [5] * 15 + [400] * 15
+    vectors = validation.segment_vectors(Tables(spark, sf_small), with_folds=True)[3]
+    for r in found:
+        if r["segment"] == 3:
+            settings = scoring.logistic_settings() | {"estimator_for": lambda k: logistic(False, iters=r["iterations"])}
+            assert r["fold_mse"] == pytest.approx(selection.fold_errors(vectors, 3, **settings))
+
+
 def test_best_models_are_chosen_by_saved_errors(spark, sf_small, monkeypatch):
     monkeypatch.setattr(selection, "MODELS", {"forest": lambda: scoring.forest_settings(3, 3), "linear": scoring.linear_settings})
     out = scratch_path(spark, "best-test")
