@@ -2,31 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Likes of one user that a task pairs with the user's other likes.
+#: Likes of one user in a block; a task pairs one block with another.
 LIKES_AT_ONCE = 1_000
+#: Pairs that a task forms, and that it counts.
+PAIRS_FORMED, PAIRS_COUNTED = 10_000_000, 2_000_000
 
 
 def common_likes(likes: DataFrame, least: int) -> DataFrame:
     """``a, b, common_users`` for every two businesses, a before b, that at least ``least`` users like.
 
     ``likes`` has distinct rows of ``user_id, business_id, can_list``; pairs of
-    two businesses that can't be listed are left out.  The likes of a user
-    with very many are dealt out in parts, each of which meets all of them, so
-    no task forms all pairs of such a user.  Pairs are counted before they are
-    shuffled.
+    two businesses that can't be listed are left out.  The likes of a user are
+    dealt out in blocks, and every two blocks meet by themselves, so no task
+    forms all pairs of a user with very many.  The number of tasks follows the
+    number of pairs, which bounds what each of them has to keep.
     """
     per_user = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / LIKES_AT_ONCE).cast("int")
-    rows = likes.join(per_user.select("user_id", parts.alias("parts")), "user_id")
-    own_part = F.pmod(F.xxhash64("business_id"), "parts").cast("int")
-    all_parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    one = rows.withColumn("part", own_part).select("user_id", "part", F.col("business_id").alias("a"), F.col("can_list").alias("a_listed"))
-    other = rows.withColumn("part", all_parts).select("user_id", "part", F.col("business_id").alias("b"), F.col("can_list").alias("b_listed"))
-    pairs = one.join(other, ["user_id", "part"]).where("a < b and (a_listed or b_listed)")
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_users")).where(F.col("common_users") >= least)
+    expected = per_user.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    cores = likes.sparkSession.sparkContext.defaultParallelism
+    forming, counting = (max(cores, ceil(expected / at_once)) for at_once in (PAIRS_FORMED, PAIRS_COUNTED))
+    blocks = F.ceil(F.col("n") / LIKES_AT_ONCE).cast("int")
+    rows = likes.join(per_user.select("user_id", blocks.alias("blocks")), "user_id")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("business_id"), "blocks").cast("int"))
+
+    def side(name: str, first: Column, last: Column) -> DataFrame:
+        met = rows.withColumn("met", F.explode(F.sequence(first, last)))
+        cell = F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")
+        business = F.struct("business_id", "can_list").alias(name)
+        return met.select("user_id", *cell, business).repartition(forming, "user_id", "low", "high")
+
+    one = side("one", F.col("block"), F.col("blocks") - 1)
+    other = side("other", F.lit(0), F.col("block"))
+    met = one.join(other, ["user_id", "low", "high"]).where("(low < high or one.business_id < other.business_id) and (one.can_list or other.can_list)")
+    pairs = met.select(F.least("one.business_id", "other.business_id").alias("a"), F.greatest("one.business_id", "other.business_id").alias("b"))
+    counted = pairs.repartition(counting, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_users"))
+    return counted.where(F.col("common_users") >= least)
 
 
 def also_liked(reviews: DataFrame, businesses: DataFrame, k: int = 10, least: int = 2) -> DataFrame:

@@ -50,6 +50,13 @@ def test_common_likes_of_a_user_in_parts(spark, monkeypatch):
     assert set(rows) == want and len(rows) == len(want)
 
 
+def test_tasks_that_count_common_likes_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(liked_together, "PAIRS_COUNTED", 5, raising=False)
+    likes = [(user, f"b{n}", True) for user in "uv" for n in range(20)]
+    found = liked_together.common_likes(spark.createDataFrame(likes, "user_id string, business_id string, can_list boolean"), 2)
+    assert found.rdd.getNumPartitions() >= 2 * 190 / 5 and found.count() == 190
+
+
 def test_list_quality_against_all_pairs(spark, sf_mid):
     t = Tables(spark, sf_mid)
     parts = evaluation.holdout_split(t.rated_reviews())
