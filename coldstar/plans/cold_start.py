@@ -12,9 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldstar.operators import baselines, evaluation
+from coldstar.operators import baselines, evaluation, prepare
 from coldstar.plans import scoring
 from coldstar.plans.selection import MODELS
+from coldstar.session import shared_dir
 from coldstar.sources.tables import Tables
 
 
@@ -81,22 +82,22 @@ def cold_start_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     """Error of both baselines and every segment model on reviews of each segment, the best marked."""
     whole = Tables(spark, data_dir)
     split = cold_start_split(spark, data_dir)
-    rated = whole.rated_reviews().join(split, "review_id")
+    shared_dir(spark)
+    rated = whole.rated_reviews().join(split, "review_id").checkpoint()
     fit = rated.where("part = 'fit'").drop("part", "segment")
     held = rated.where("part = 'validation' and segment > 0").select("review_id", "user_id", "business_id")
     t = NewcomerTables(whole, fit)
-    b = scoring.baseline_inputs(t, fit)
+    frames = scoring.segment_frames(t, held, fit)
+    frames.baseline = frames.baseline.checkpoint()
     scores = {
-        "mean": baselines.mean_baseline(held, b.mu),
-        "baseline": baselines.bias_baseline(held, b.mu, b.users, b.businesses),
-        **{name: scoring.segment_model_scores(t, held, **settings(), train_reviews=fit) for name, settings in MODELS.items()},
+        "mean": baselines.mean_baseline(held, baselines.global_mean(fit)),
+        "baseline": frames.baseline,
+        **{name: scoring.segment_model_scores(t, held, **settings(), train_reviews=fit, frames=frames) for name, settings in MODELS.items()},
     }
+    frames.training.unpersist()
     labels = rated.select("review_id", "segment", F.col("stars").cast("double").alias("label"))
-    judged = None
-    for name, scored in scores.items():
-        error = evaluation.rating_error(scored.select("review_id", "stars").join(labels, "review_id"), by=["segment"])
-        error = error.select("segment", F.lit(name).alias("model"), "n", "mse", "rmse")
-        judged = error if judged is None else judged.unionByName(error)
+    scored = prepare.stack(*[found.select("review_id", F.lit(name).alias("model"), "stars") for name, found in scores.items()])
+    judged = evaluation.rating_error(scored.join(labels, "review_id"), by=["segment", "model"])
     # Equal predictions may differ in the last digits of their sums.
     error = F.round("mse", 12)
     return judged.withColumn("best", error == F.min(error).over(Window.partitionBy("segment")))

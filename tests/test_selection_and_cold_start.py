@@ -125,6 +125,14 @@ def test_every_model_is_judged_on_all_segments(spark, sf_mid, monkeypatch):
         assert k > 3 or min(by_model["forest"]["mse"], by_model["linear"]["mse"]) < by_model["mean"]["mse"]
 
 
+def test_all_models_share_the_joined_profiles(spark, sf_small, monkeypatch):
+    joined, original = [], cold_start.scoring.segments.scoring_frame
+    monkeypatch.setattr(cold_start.scoring.segments, "scoring_frame", lambda *a: joined.append(1) or original(*a))
+    monkeypatch.setattr(cold_start, "MODELS", {"linear": scoring.linear_settings, "ridge": lambda: scoring.linear_settings(0.1)})
+    found = cold_start.cold_start_model_comparison(spark, sf_small).collect()
+    assert len(joined) == 1 and {r["model"] for r in found} == {"mean", "baseline", "linear", "ridge"}
+
+
 def test_requests_without_a_review_id(spark):
     """Made-up requests: two pairs under one id, and repeats without any id."""
     folder = write_tables(spark, {
