@@ -45,7 +45,8 @@ def test_side_columns_don_t_harm_the_forests(spark, sf_mid):
 
 def test_fits_start_from_spread_rows_without_the_joins_behind_them(spark, sf_small):
     assert [models.partitions_for(n) for n in (0, 9_000, 20_000, 200_000, 5_000_000)] == [1, 1, 4, 12, 25]
-    vectors = validation.segment_vectors(Tables(spark, sf_small), with_folds=True)
+    t = Tables(spark, sf_small)
+    vectors = validation.with_short_plans(t, validation.segment_vectors(t, with_folds=True))
     assert all("Join" not in rows._jdf.queryExecution().analyzed().toString() for rows in vectors.values())
     validation.release(vectors)
 
